@@ -1,0 +1,21 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only after counting it: below the bound the join ships it
+to every task and the other side is never shuffled; above it the plan is left to
+a shuffle join (and to AQE, which can still switch strategy at run time).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may hold. Keys of a few tens of bytes keep this well
+# under the default 8 MB broadcast budget per executor.
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
