@@ -58,9 +58,12 @@ def two_digit_year(yy: Column) -> Column:
 
 
 def iso_date(year: Column, month: Column, day: Column) -> Column:
-    """Date from numeric parts; null when the parts name no real day."""
-    text = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), month.cast("string"), day.cast("string"))
-    return F.when(year >= 1, text.try_cast("date"))
+    """Date from numeric parts; null when any part is missing or the parts name no real day."""
+    text = F.concat(
+        F.lpad(year.cast("string"), 4, "0"), F.lit("-"), month.cast("string"), F.lit("-"), day.cast("string")
+    )
+    in_range = (year >= 1) & month.between(1, 12) & day.between(1, 31)
+    return F.when(in_range, text.try_cast("date"))
 
 
 def parse_date(c: Column | str) -> Column:

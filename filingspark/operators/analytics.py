@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from filingspark.functions.parsing import strip_text
 from filingspark.operators.holdings import USD, equity_only
 
-ZERO_USD = F.lit(0).cast(USD)
+def zero_usd() -> Column:
+    return F.lit(0).cast(USD)
 
 
 def previous_quarter_end(p: Column) -> Column:
@@ -187,8 +188,8 @@ def options_exposure(eff: DataFrame) -> DataFrame:
     per_manager = options.groupBy("cusip", "periodofreport", "cik", "_kind").agg(F.sum("value_usd").alias("v"))
     is_put, is_call = F.col("_kind") == "PUT", F.col("_kind") == "CALL"
     agg = per_manager.groupBy("cusip", "periodofreport").agg(
-        F.coalesce(F.sum(F.when(is_put, F.col("v"))), ZERO_USD).cast(USD).alias("put_usd"),
-        F.coalesce(F.sum(F.when(is_call, F.col("v"))), ZERO_USD).cast(USD).alias("call_usd"),
+        F.coalesce(F.sum(F.when(is_put, F.col("v"))), zero_usd()).cast(USD).alias("put_usd"),
+        F.coalesce(F.sum(F.when(is_call, F.col("v"))), zero_usd()).cast(USD).alias("call_usd"),
         F.count_if(is_put).alias("put_holders"),
         F.count_if(is_call).alias("call_holders"),
     )
