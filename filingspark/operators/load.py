@@ -13,7 +13,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,30 +114,38 @@ class TableLoad:
 
 def load_table(spark: SparkSession, typed: DataFrame, table: str, covered: DataFrame,
                warehouse_dir: str, rejects_dir: str) -> tuple[TableLoad, DataFrame]:
-    """Load one table's pending rows; returns its counts and its ledger pairs."""
+    """Load one table's pending rows; returns its counts and its ledger pairs.
+
+    The pending rows are cached for the three passes over them (counts, new
+    keys, rejects); the inserted count is observed while the rows are written.
+    """
     spec = lookup_table(table)
     key = list(spec.key)
     target = f"{warehouse_dir}/{spec.name}"
     stats = TableLoad(spec.name)
-    pending = _pending_rows(typed, spec.name, covered).checkpoint()
-    counts = pending.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~key_not_null(key)).alias("null_keys"),
-        F.count_distinct("archive").alias("archives"),
-    ).first()
-    stats.rows_read, stats.null_keys, stats.archives = counts["rows"], counts["null_keys"], counts["archives"]
-    pairs = pending.select("archive").distinct().select("archive", F.lit(spec.name).alias("table_name"))
-    if stats.rows_read == 0:
+    pending = _pending_rows(typed, spec.name, covered).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = pending.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(~key_not_null(key)).alias("null_keys"),
+            F.count_distinct("archive").alias("archives"),
+            F.collect_set("archive").alias("names"),
+        ).first()
+        stats.rows_read, stats.null_keys, stats.archives = counts["rows"], counts["null_keys"], counts["archives"]
+        pairs = spark.createDataFrame([(a, spec.name) for a in counts["names"]], "archive string, table_name string")
+        if stats.rows_read == 0:
+            return stats, pairs
+        existing = spark.read.schema(spec.schema).parquet(target) if path_exists(spark, target) else None
+        winners = warehouse_form(pending, spec)
+        keys = _existing_keys(existing, pending, key)
+        fresh = winners if keys is None else winners.join(keys, key, "left_anti")
+        inserted = Observation(f"inserted_{spec.name}")
+        write_partitioned(fresh, target, mode="append", observation=inserted)
+        stats.rows_inserted = inserted.get["n"]
+        key_conflicts(pending, spec).write.mode("append").parquet(f"{rejects_dir}/{spec.name}")
         return stats, pairs
-    existing = spark.read.schema(spec.schema).parquet(target) if path_exists(spark, target) else None
-    winners = warehouse_form(pending, spec)
-    keys = _existing_keys(existing, pending, key)
-    fresh = winners if keys is None else winners.join(keys, key, "left_anti")
-    fresh = fresh.checkpoint()
-    stats.rows_inserted = fresh.count()
-    write_partitioned(fresh, target, mode="append")
-    key_conflicts(pending, spec).write.mode("append").parquet(f"{rejects_dir}/{spec.name}")
-    return stats, pairs
+    finally:
+        pending.unpersist()
 
 
 def load_tables(spark: SparkSession, typed_tables: dict[str, DataFrame], ledger: DataFrame,

@@ -3,7 +3,9 @@
 "First" means the earliest archive by filing window, then the smallest line
 number. Rows are hash-partitioned by accession number once, which satisfies both
 the key window here and the accession joins most queries do next, so those joins
-do not shuffle the holdings again.
+do not shuffle the holdings again. An accession number is one filing, so no
+partition is hot even when one security or one archive carries a large share of
+all rows.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingspark.functions.archives import archive_order
+from filingspark.functions.parsing import strip_text
 from filingspark.schemas import Table, table as lookup_table
 
 
@@ -32,13 +35,25 @@ def key_not_null(key: list[str] | tuple[str, ...]):
     return cond
 
 
+def by_accession(raw: DataFrame) -> DataFrame:
+    """Hash-partition raw rows by their stripped accession number (the warehouse key's first part).
+
+    Normalization keeps the partitioning (the stripped value is the normalized
+    column), so the key window and later accession joins need no other shuffle.
+    """
+    field = next(c for c in raw.columns if c.lower() == "accession_number")
+    return raw.repartition(strip_text(F.col(f"`{field}`")))
+
+
 def warehouse_form(typed: DataFrame, table: Table | str) -> DataFrame:
-    """Keep each key's first delivered row; rows with a null key part are left out."""
+    """Keep each key's first delivered row; rows with a null key part are left out.
+
+    The key window shuffles by key unless the input is already partitioned by
+    accession number (see ``by_accession``).
+    """
     spec = _spec(table)
     key = list(spec.key)
-    ranked = delivery_rank(
-        typed.filter(key_not_null(key)).repartition("accession_number"), key
-    )
+    ranked = delivery_rank(typed.filter(key_not_null(key)), key)
     return ranked.filter(F.col("delivery_rank") == 1).drop("delivery_rank")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingspark.operators.holdings import effective_holdings
 from filingspark.operators.normalize import normalize_table
-from filingspark.operators.warehouse import warehouse_form
+from filingspark.operators.warehouse import by_accession, warehouse_form
 from filingspark.schemas import table as lookup_table
 from filingspark.sources.tables import read_raw
 
@@ -17,8 +17,14 @@ def typed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def warehouse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Warehouse form (one row per key, first delivery wins) of one filing table."""
-    return warehouse_form(typed(spark, data_dir, name), name)
+    """Warehouse form (one row per key, first delivery wins) of one filing table.
+
+    Raw rows are hash-partitioned by their stripped accession number *before*
+    normalization: the key de-duplication needs that shuffle anyway, and doing
+    it first spreads the parsing over every task whatever the input file layout.
+    """
+    spec = lookup_table(name)
+    return warehouse_form(normalize_table(by_accession(read_raw(spark, data_dir, name)), spec), spec)
 
 
 def effective(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,11 +20,19 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, f"raw_{table.lower().removeprefix('raw_')}")
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite",
+                      observation: Observation | None = None) -> None:
     """Write a warehouse table as Parquet partitioned by archive.
 
-    Rows are sorted by accession number within each file so that Parquet
-    min/max statistics can skip row groups for accession lookups.
+    Rows are range-partitioned on ``(archive, accession_number)`` first, so each
+    task writes one or a few archives (few files per archive) and an archive
+    holding a large share of the rows is split over many tasks instead of one.
+    Files are sorted by accession number, so Parquet min/max statistics skip row
+    groups for accession lookups. An ``observation`` (row count ``n``) is taken
+    after the range shuffle, so the sampling pass does not count rows twice.
     """
-    (df.sortWithinPartitions("archive", "accession_number")
+    ranged = df.repartitionByRange("archive", "accession_number")
+    if observation is not None:
+        ranged = ranged.observe(observation, F.count(F.lit(1)).alias("n"))
+    (ranged.sortWithinPartitions("archive", "accession_number")
        .write.mode(mode).partitionBy("archive").parquet(path))
