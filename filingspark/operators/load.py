@@ -11,6 +11,7 @@ and inserts nothing, so no key is ever loaded twice.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -140,7 +141,7 @@ def load_table(spark: SparkSession, typed: DataFrame, table: str, covered: DataF
         keys = _existing_keys(existing, pending, key)
         fresh = winners if keys is None else winners.join(keys, key, "left_anti")
         inserted = Observation(f"inserted_{spec.name}")
-        write_partitioned(fresh, target, mode="append", observation=inserted)
+        write_partitioned(fresh, target, mode="append", observation=inserted, rows=stats.rows_read)
         stats.rows_inserted = inserted.get["n"]
         key_conflicts(pending, spec).write.mode("append").parquet(f"{rejects_dir}/{spec.name}")
         return stats, pairs
@@ -157,18 +158,28 @@ def load_tables(spark: SparkSession, typed_tables: dict[str, DataFrame], ledger:
     pairs stay pending. The new ledger is written only after all data writes.
     """
     covered = covered_pairs(ledger).checkpoint()
-    results, loaded_pairs = [], []
-    for name in LOAD_ORDER:
-        if name not in typed_tables or (table and table.lower() != name):
-            continue
+    wanted = [n for n in LOAD_ORDER if n in typed_tables and (not table or table.lower() == n)]
+
+    def run(name: str):
         try:
-            stats, pairs = load_table(
-                spark, typed_tables[name], name, covered, warehouse_dir, f"{warehouse_dir}/_rejects"
-            )
-            loaded_pairs.append(pairs)
+            return load_table(spark, typed_tables[name], name, covered, warehouse_dir, f"{warehouse_dir}/_rejects")
         except Exception as exc:  # a failed table is recorded; the rest continue
-            stats = TableLoad(name, errors=[f"{name}: {type(exc).__name__}: {exc}"[:500]])
-        results.append(stats)
+            return TableLoad(name, errors=[f"{name}: {type(exc).__name__}: {exc}"[:500]]), None
+
+    # Parent first and holdings last; the tables in between do not depend on each
+    # other, so their (small) jobs run concurrently on the same executors.
+    stages = [[n for n in wanted if n == LOAD_ORDER[0]],
+              [n for n in wanted if n not in (LOAD_ORDER[0], LOAD_ORDER[-1])],
+              [n for n in wanted if n == LOAD_ORDER[-1]]]
+    outcome = {}
+    for stage in stages:
+        if len(stage) > 1:
+            with ThreadPoolExecutor(max_workers=len(stage)) as pool:
+                outcome.update(zip(stage, pool.map(run, stage)))
+        elif stage:
+            outcome[stage[0]] = run(stage[0])
+    results = [outcome[n][0] for n in wanted]
+    loaded_pairs = [outcome[n][1] for n in wanted if outcome[n][1] is not None]
     if loaded_pairs:
         done = loaded_pairs[0]
         for p in loaded_pairs[1:]:

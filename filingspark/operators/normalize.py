@@ -17,9 +17,8 @@ def _raw_field(df: DataFrame, name: str) -> Column:
     return F.lit(None).cast("string")
 
 
-def typed_value(raw: Column, spec: Spec) -> Column:
-    """The warehouse value of one raw field under its column spec."""
-    text = strip_text(raw)
+def parsed_value(text: Column, spec: Spec) -> Column:
+    """The warehouse value of one already stripped field under its column spec."""
     if spec.dtype == "date":
         return parse_date(text)
     if spec.dtype in ("int", "bigint"):
@@ -27,6 +26,11 @@ def typed_value(raw: Column, spec: Spec) -> Column:
     return F.upper(text) if spec.upper else text
 
 
+def typed_value(raw: Column, spec: Spec) -> Column:
+    """The warehouse value of one raw field under its column spec."""
+    return parsed_value(strip_text(raw), spec)
+
+
 def normalize_table(raw: DataFrame, table: Table | str) -> DataFrame:
     """Type a raw filing table: strip fields, parse dates and integers, rename to warehouse names.
 
@@ -34,11 +38,17 @@ def normalize_table(raw: DataFrame, table: Table | str) -> DataFrame:
     registry order. Every input row gives one output row; nothing is dropped.
     Source headers are matched without regard to case, so member files with the
     publisher's upper-case headers and the lower-case raw tables both work.
+
+    Fields are stripped in one projection and parsed in the next, so each field
+    is trimmed once however often its parse refers to it.
     """
     spec = lookup_table(table) if isinstance(table, str) else table
     lineage = [
         _raw_field(raw, "archive").alias("archive"),
         (F.col("line_no").cast("long") if "line_no" in raw.columns else F.lit(None).cast("long")).alias("line_no"),
     ]
-    values = [typed_value(_raw_field(raw, c.raw), c).alias(c.name) for c in spec.columns]
-    return raw.select(*lineage, *values)
+    stripped = raw.select(
+        *lineage, *[strip_text(_raw_field(raw, c.raw)).alias(f"_stripped_{i}") for i, c in enumerate(spec.columns)]
+    )
+    values = [parsed_value(F.col(f"_stripped_{i}"), c).alias(c.name) for i, c in enumerate(spec.columns)]
+    return stripped.select("archive", "line_no", *values)
