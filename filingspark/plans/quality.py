@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingspark.operators import quality as Qa
-from filingspark.operators.warehouse import key_not_null
+from filingspark.operators.normalize import normalize_table
+from filingspark.operators.warehouse import by_accession, key_not_null
 from filingspark.plans.common import typed, warehouse
 from filingspark.schemas import CHILD_TABLES, LOAD_ORDER
 from filingspark.session import new_run_dir
@@ -19,7 +20,11 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    reports = [Qa.duplicate_key_report(typed(spark, data_dir, name), name) for name in LOAD_ORDER]
+    """Keys delivered more than once; rows are partitioned by accession before parsing (see ``by_accession``)."""
+    reports = [
+        Qa.duplicate_key_report(normalize_table(by_accession(read_raw(spark, data_dir, name)), name), name)
+        for name in LOAD_ORDER
+    ]
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
