@@ -92,6 +92,21 @@ def _pending_rows(typed: DataFrame, table: str, covered: DataFrame) -> DataFrame
     return typed.join(F.broadcast(mine), "archive", "left_anti")
 
 
+def insert_ignore(target: DataFrame | None, batch: DataFrame, table: str) -> DataFrame:
+    """Rows of ``batch`` to append to ``target``: each key's first delivery, keys ``target`` lacks.
+
+    Existing rows win; within the batch the earliest archive window, then line
+    number, wins; rows with a null key part are never inserted. Appending the
+    result twice is impossible to tell from appending it once, because the second
+    call finds every key present.
+    """
+    spec = lookup_table(table)
+    key = list(spec.key)
+    winners = warehouse_form(batch, spec)
+    keys = _existing_keys(target, batch, key)
+    return winners if keys is None else winners.join(keys, key, "left_anti")
+
+
 def _existing_keys(existing: DataFrame | None, batch: DataFrame, key: list[str]) -> DataFrame | None:
     if existing is None:
         return None
@@ -137,9 +152,7 @@ def load_table(spark: SparkSession, typed: DataFrame, table: str, covered: DataF
         if stats.rows_read == 0:
             return stats, pairs
         existing = spark.read.schema(spec.schema).parquet(target) if path_exists(spark, target) else None
-        winners = warehouse_form(pending, spec)
-        keys = _existing_keys(existing, pending, key)
-        fresh = winners if keys is None else winners.join(keys, key, "left_anti")
+        fresh = insert_ignore(existing, pending, spec.name)
         inserted = Observation(f"inserted_{spec.name}")
         write_partitioned(fresh, target, mode="append", observation=inserted, rows=stats.rows_read)
         stats.rows_inserted = inserted.get["n"]
@@ -266,6 +279,6 @@ def truncate_table(spark: SparkSession, warehouse_dir: str, table: str) -> None:
 
 __all__ = [
     "CHILD_TABLES", "LEDGER_SCHEMA", "TableLoad", "clear_imported", "covered_pairs", "delete_filings",
-    "delivered_pairs", "list_imported", "load_report", "load_table", "load_tables", "mark_imported",
+    "delivered_pairs", "insert_ignore", "list_imported", "load_report", "load_table", "load_tables", "mark_imported",
     "pending_archives", "truncate_table",
 ]

@@ -101,7 +101,7 @@ def _store(out_root: str, relative: str, opener) -> int:
     return size
 
 
-def _unpack_batches(out_dir: str, extensions, exclude):
+def _unpack_batches(out_dir: str, extensions, exclude, layout: str = "flat"):
     out_root = _local(out_dir)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +118,7 @@ def _unpack_batches(out_dir: str, extensions, exclude):
                         if not member_kept(member, extensions, exclude):
                             continue
                         base = member.rsplit("/", 1)[-1]
-                        path = f"{stem}__{base}"
+                        path = f"{stem}__{base}" if layout == "flat" else f"{stem}/{base}"
                         stored = path if path not in taken else f"_collisions/{stem}__{n}__{base}"
                         if stored == path and os.path.exists(os.path.join(out_root, path)):
                             stored = f"_collisions/{stem}__{uuid.uuid4().hex[:8]}__{base}"
@@ -145,23 +145,50 @@ def classify_members(member: Column) -> Column:
     return F.when(member.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit("unknown")))
 
 
+LAYOUTS = ("flat", "subdir")
+
+
 def expand_archives(archives: DataFrame, out_dir: str, extensions: list[str] | None = None,
-                    exclude: list[str] | None = None) -> DataFrame:
+                    exclude: list[str] | None = None, layout: str = "flat") -> DataFrame:
     """Unpack every archive into ``out_dir``; returns the raw member list with ``stored_path``.
 
-    Materialized with a checkpoint, since writing the members is a side effect
-    that must run exactly once per call.
+    ``layout`` names outputs ``{stem}__{basename}`` (flat) or ``{stem}/{basename}``
+    (one sub-directory per archive). Materialized with a checkpoint, since
+    writing the members is a side effect that must run exactly once per call.
     """
+    if layout not in LAYOUTS:
+        raise ValueError(f"layout must be one of {LAYOUTS}")
     exts = normalize_extensions(extensions)
     excl = [p for p in (exclude or []) if p]
     work = archives.select("archive", "content").repartition(F.col("archive"))
     listed = work.mapInArrow(
-        _unpack_batches(out_dir, exts, excl),
+        _unpack_batches(out_dir, exts, excl, layout),
         "archive string, member string, size bigint, path string, stored_path string, error string",
     )
     return listed.checkpoint()
 
 
+def filter_members(members: DataFrame, extensions: list[str] | None = None,
+                   exclude: list[str] | None = None) -> DataFrame:
+    """Keep members whose lower-cased path ends with an allowed extension and has no excluded part.
+
+    The same rule the unpack pass applies before decompressing, for member lists
+    that are already materialized. Error rows (no member) are kept.
+    """
+    exts = normalize_extensions(extensions)
+    excl = [p.lower() for p in (exclude or []) if p]
+    lower = F.lower(F.col("member"))
+    keep = F.lit(True)
+    if exts:
+        ends = F.lit(False)
+        for e in exts:
+            ends = ends | lower.endswith(e)
+        keep = keep & ends
+    for p in excl:
+        keep = keep & ~lower.contains(p)
+    return members.filter(F.col("member").isNull() | keep)
+
+
 def member_manifest(listed: DataFrame) -> DataFrame:
     """Add ``table_type`` and ``collides`` (another kept member has the same output path)."""
     w = Window.partitionBy("path")
@@ -170,6 +197,6 @@ def member_manifest(listed: DataFrame) -> DataFrame:
 
 
 def unpack_archives(archives: DataFrame, out_dir: str, extensions: list[str] | None = None,
-                    exclude: list[str] | None = None) -> DataFrame:
+                    exclude: list[str] | None = None, layout: str = "flat") -> DataFrame:
     """Member manifest of the landed archives (members written under ``out_dir``)."""
-    return member_manifest(expand_archives(archives, out_dir, extensions, exclude))
+    return member_manifest(expand_archives(archives, out_dir, extensions, exclude, layout))

@@ -18,9 +18,12 @@ BOM = "\ufeff"  # byte-order mark some writers put before the header
 
 
 def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``(file_name, line_no, value)`` for every line of the given text files (1-based, blanks kept)."""
+    """``(file_name, line_no, value)`` for every line of the given text files (1-based, blanks kept).
+
+    ``file_name`` is the file's last two path segments (its folder and name).
+    """
     raw = spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.substring_index(F.col("_metadata.file_path"), "/", -2).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("_mid"),
         F.make_valid_utf8("value").alias("value"),
@@ -54,7 +57,10 @@ def member_lines(spark: SparkSession, manifest: DataFrame, out_dir: str) -> tupl
         & (F.col("table_type") != "unknown")
     ).select("archive", "member", "table_type", "stored_path")
     stored = [f"{out_dir.rstrip('/')}/{r['stored_path']}" for r in readable.select("stored_path").collect()]
-    files = readable.withColumn("file_name", F.substring_index("stored_path", "/", -1))
+    folder = out_dir.rstrip("/").rsplit("/", 1)[-1]
+    key = F.when(F.col("stored_path").contains("/"), F.col("stored_path")).otherwise(
+        F.concat(F.lit(folder + "/"), F.col("stored_path")))
+    files = readable.withColumn("file_name", key)
     if not stored:
         empty = "archive string, member string, table_type string, line_no bigint, value string"
         return files, spark.createDataFrame([], empty)

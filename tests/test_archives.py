@@ -94,3 +94,21 @@ def test_field_counts(spark):
     assert (reordered["first_count"], reordered["ok"]) == (4, False)
     empty = got[("2020q3_form13f.tar.gz", "d/SIGNATURE.tsv")]
     assert (empty["expected"], empty["lines"], empty["ok"]) == (None, 0, True)
+
+
+def test_subdirectory_layout_and_manifest_filter(spark):
+    out = f"{new_run_dir(spark, 'test-unpack-subdir')}/members"
+    man = Ar.unpack_archives(archives(spark), out, layout="subdir")
+    paths = {r["path"] for r in man.collect() if r["member"]}
+    assert "2020q2_form13f/SUBMISSION.tsv" in paths
+    kept = {r["member"] for r in Ar.filter_members(man, extensions=[".tsv"], exclude=["info"]).collect()}
+    assert None in kept and "SUBMISSION.tsv" in kept and "INFOTABLE.tsv" not in kept and "readme.htm" not in kept
+
+
+def test_read_members_in_subdirectory_layout(spark):
+    out = f"{new_run_dir(spark, 'test-members-subdir')}/members"
+    man = Ar.unpack_archives(archives(spark), out, layout="subdir")
+    got = M.read_member_tables(spark, man, out)
+    per_member = {(r["archive"], r["member"]): r["count"] for r in got.groupBy("archive", "member").count().collect()}
+    assert per_member[("2020q2_form13f.zip", "SUBMISSION.tsv")] == 2
+    assert per_member[("2020q3_form13f.tar.gz", "d/SUBMISSION.tsv")] == 1

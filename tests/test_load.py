@@ -100,3 +100,17 @@ def test_delete_without_cascade_touches_only_submission(spark, small_dir):
     L.truncate_table(spark, wh, "signature")
     assert spark.read.schema(SIGNATURE.schema).parquet(f"{wh}/signature").count() == 0
     assert spark.read.parquet(f"{wh}/coverpage").count() > 0
+
+
+def test_insert_ignore_keeps_existing_rows(spark):
+    from filingspark.schemas import SUBMISSION
+    # Made-up filings: one key already present, one delivered twice in the batch, one with a null key.
+    target = spark.createDataFrame([("2020q1_form13f.zip", 1, "A", None, "13F-HR", 1, None)], SUBMISSION.schema)
+    batch = spark.createDataFrame([
+        ("2020q2_form13f.zip", 1, "A", None, "13F-HR/A", 1, None),
+        ("2020q3_form13f.zip", 5, "B", None, "late", 2, None),
+        ("2020q2_form13f.zip", 9, "B", None, "early", 2, None),
+        ("2020q2_form13f.zip", 10, None, None, "13F-HR", 3, None),
+    ], SUBMISSION.schema)
+    got = L.insert_ignore(target, batch, "submission").collect()
+    assert [(r["accession_number"], r["submissiontype"]) for r in got] == [("B", "early")]
