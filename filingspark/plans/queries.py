@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filingspark.operators import holdings as H
 from filingspark.operators import queries as Q
-from filingspark.operators.sizing import broadcast_if_small
+from filingspark.operators.sizing import at_most, broadcast_if_small
 from filingspark.operators.warehouse import warehouse_form
 from filingspark.plans.common import effective, typed, warehouse
 
@@ -23,12 +24,18 @@ def manager_holdings(spark: SparkSession, data_dir: str, cik: int | str = EXAMPL
                      since: dt.date = EXAMPLE_SINCE) -> DataFrame:
     """One manager's summed shares and value per issuer and security since a date.
 
-    The manager's accession numbers are found first on the small filings table and
-    semi-joined into the raw holdings before the key de-duplication: the key
-    window is partitioned by accession number, so the result is the same, and only
-    that manager's holdings are ever shuffled.
+    Selective end to end. Filings: only accession numbers with some delivered row
+    carrying that cik are de-duplicated (the filings key is the accession number,
+    so each such key keeps all its rows and its winner is exact). Holdings: the
+    manager's accession numbers are semi-joined into the raw holdings before the
+    key de-duplication, which is partitioned by accession number, so the result
+    is the same and only that manager's holdings are ever shuffled.
     """
-    filings = warehouse(spark, data_dir, "submission")
+    raw_filings = typed(spark, data_dir, "submission")
+    candidates = broadcast_if_small(
+        raw_filings.filter(F.col("cik") == F.lit(Q.parse_cik(cik))).select("accession_number").distinct()
+    )
+    filings = warehouse_form(raw_filings.join(candidates, "accession_number", "left_semi"), "submission")
     accessions = broadcast_if_small(Q.manager_filings(filings, cik, since))
     rows = typed(spark, data_dir, "infotable").join(accessions, "accession_number", "left_semi")
     return Q.manager_holdings(warehouse_form(rows, "infotable"), filings, cik, since)
@@ -39,7 +46,20 @@ def filings_with_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def security_totals(spark: SparkSession, data_dir: str, cusip: str = EXAMPLE_CUSIP) -> DataFrame:
-    return Q.security_totals(warehouse(spark, data_dir, "infotable"), cusip)
+    """Total value of one security per issuer spelling.
+
+    Only keys with some delivered row naming the security can have it in their
+    winning row. When those keys are few they are broadcast into the raw holdings
+    before de-duplication (exact: each kept key keeps all its rows); a security
+    held on a large share of all rows takes the plain path over the warehouse form.
+    """
+    rows = typed(spark, data_dir, "infotable")
+    keys = rows.filter(F.col("cusip") == F.lit(cusip.strip().upper())).select("accession_number", "infotable_sk").distinct()
+    if at_most(keys):
+        holdings = warehouse_form(rows.join(F.broadcast(keys), ["accession_number", "infotable_sk"], "left_semi"), "infotable")
+    else:
+        holdings = warehouse(spark, data_dir, "infotable")
+    return Q.security_totals(holdings, cusip)
 
 
 def null_counts(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
