@@ -208,3 +208,28 @@ def latest_portfolios(eff: DataFrame) -> DataFrame:
     return per_period.join(latest, ["cik", "periodofreport"]).select(
         "cik", "cusip", "periodofreport", "nameofissuer", "shares", F.col("value_usd").cast(USD).alias("value_usd")
     )
+
+
+def ownership_concentration(eff: DataFrame) -> DataFrame:
+    """How concentrated each security's ownership is per period (equity rows).
+
+    Per manager the dollar value is summed (managers whose sum is null are left
+    out). ``hhi`` is the Herfindahl-Hirschman index of the holders' dollar shares,
+    sum((v / V)^2): 1.0 for a single holder, near 0 for widely held. ``top_share``
+    is the largest holder's share. Two partial aggregations, no window, so the
+    security held by almost everyone costs one combined row per task.
+    """
+    per_manager = equity_only(eff).groupBy("cusip", "periodofreport", "cik").agg(F.sum("value_usd").alias("v"))
+    held = per_manager.filter(F.col("v").isNotNull())
+    agg = held.groupBy("cusip", "periodofreport").agg(
+        F.count(F.lit(1)).alias("holders"),
+        F.sum("v").cast(USD).alias("total_usd"),
+        F.max("v").alias("_top"),
+        F.sum(F.col("v").cast("double") * F.col("v").cast("double")).alias("_sq"),
+    ).filter(F.col("total_usd") > 0)
+    total = F.col("total_usd").cast("double")
+    return agg.select(
+        "cusip", "periodofreport", "holders", "total_usd",
+        (F.col("_top").cast("double") / total).alias("top_share"),
+        (F.col("_sq") / (total * total)).alias("hhi"),
+    )

@@ -76,3 +76,7 @@ def co_filer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select(
         F.col("vertex").alias("cik"), F.col("component").alias("group_id"), F.col("size").alias("group_size")
     )
+
+
+def ownership_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.ownership_concentration(effective(spark, data_dir))
