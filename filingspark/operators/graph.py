@@ -1,9 +1,11 @@
 """Connected components of manager co-filing graphs.
 
-Minimum-label propagation as DataFrame joins: every vertex starts with its own
-id as label and repeatedly takes the smallest label among itself and its
-neighbours until no label changes. Each round is one join and one grouped
-minimum; the lineage is cut by a reliable checkpoint in ``spark.checkpoint.dir``
+Minimum-label propagation as DataFrame joins: every vertex starts with the
+smallest id among itself and its neighbours and repeatedly takes the smallest
+label among itself and its neighbours until no label changes. Each round also
+jumps pointers (a vertex adopts its label's own label, which lies in the same
+component), so long chains shrink geometrically instead of by one hop per
+round. The lineage is cut by a reliable checkpoint in ``spark.checkpoint.dir``
 every round so that a lost executor only recomputes the last round.
 """
 
@@ -35,8 +37,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         offered = e.join(labels.withColumnRenamed("vertex", "src"), "src").select(
             F.col("dst").alias("vertex"), "component"
         )
+        propagated = labels.unionByName(offered).groupBy("vertex").agg(F.min("component").alias("component"))
+        hop = propagated.select(F.col("vertex").alias("component"), F.col("component").alias("_jump"))
         updated = (
-            labels.unionByName(offered).groupBy("vertex").agg(F.min("component").alias("component")).checkpoint()
+            propagated.join(hop, "component", "left")
+            .select("vertex", F.least(F.col("component"), F.coalesce(F.col("_jump"), F.col("component"))).alias("component"))
+            .checkpoint()
         )
         changed = (
             updated.alias("n").join(labels.alias("o"), "vertex")

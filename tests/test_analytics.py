@@ -95,3 +95,10 @@ def test_plans_stay_in_the_jvm(spark, small_dir):
 def test_manager_holdings_broadcasts_the_manager_filings(spark, small_dir):
     plan = job("manager_holdings")(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_connected_components_long_chain(spark):
+    # A path 1000-999-...-1 plus a separate pair: labels must reach the far end.
+    edges = [(i, i - 1) for i in range(1000, 1, -1)] + [(5000, 5001)]
+    got = {r["vertex"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()}
+    assert all(got[v] == 1 for v in range(1, 1001)) and got[5000] == got[5001] == 5000
