@@ -47,3 +47,9 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite",
         ranged = ranged.observe(observation, F.count(F.lit(1)).alias("n"))
     (ranged.sortWithinPartitions("archive", "accession_number")
        .write.mode(mode).partitionBy("archive").parquet(path))
+
+
+def write_ranged(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write rows already range-partitioned on ``(archive, accession_number)``, sorted within files."""
+    (df.sortWithinPartitions("archive", "accession_number")
+       .write.mode(mode).partitionBy("archive").parquet(path))
