@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingspark.operators.sizing import broadcast_if_small
-from filingspark.operators.warehouse import key_conflicts, key_not_null, warehouse_form
+from filingspark.operators.warehouse import delivery_roles, key_not_null, warehouse_form
 from filingspark.schemas import CHILD_TABLES, LOAD_ORDER, TABLES, table as lookup_table
 from filingspark.sources.tables import write_partitioned
 
@@ -132,18 +132,19 @@ def load_table(spark: SparkSession, typed: DataFrame, table: str, covered: DataF
                warehouse_dir: str, rejects_dir: str) -> tuple[TableLoad, DataFrame]:
     """Load one table's pending rows; returns its counts and its ledger pairs.
 
-    The pending rows are cached for the three passes over them (counts, new
-    keys, rejects); the inserted count is observed while the rows are written.
+    One keyed pass labels every pending row (winner, copy, conflicting duplicate,
+    null key) and is cached for the counts, the append of new keys and the
+    rejects; the inserted count is observed while the rows are written.
     """
     spec = lookup_table(table)
     key = list(spec.key)
     target = f"{warehouse_dir}/{spec.name}"
     stats = TableLoad(spec.name)
-    pending = _pending_rows(typed, spec.name, covered).persist(StorageLevel.MEMORY_AND_DISK)
+    roles = delivery_roles(_pending_rows(typed, spec.name, covered), spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = pending.agg(
+        counts = roles.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_if(~key_not_null(key)).alias("null_keys"),
+            F.count_if(F.col("_role") == "null_key").alias("null_keys"),
             F.count_distinct("archive").alias("archives"),
             F.collect_set("archive").alias("names"),
         ).first()
@@ -152,14 +153,17 @@ def load_table(spark: SparkSession, typed: DataFrame, table: str, covered: DataF
         if stats.rows_read == 0:
             return stats, pairs
         existing = spark.read.schema(spec.schema).parquet(target) if path_exists(spark, target) else None
-        fresh = insert_ignore(existing, pending, spec.name)
+        winners = roles.filter(F.col("_role") == "winner").drop("_role")
+        keys = _existing_keys(existing, winners, key)
+        fresh = winners if keys is None else winners.join(keys, key, "left_anti")
         inserted = Observation(f"inserted_{spec.name}")
         write_partitioned(fresh, target, mode="append", observation=inserted, rows=stats.rows_read)
         stats.rows_inserted = inserted.get["n"]
-        key_conflicts(pending, spec).write.mode("append").parquet(f"{rejects_dir}/{spec.name}")
+        rejects = roles.filter(F.col("_role").isin("null_key", "duplicate_key")).withColumnRenamed("_role", "reason")
+        rejects.write.mode("append").parquet(f"{rejects_dir}/{spec.name}")
         return stats, pairs
     finally:
-        pending.unpersist()
+        roles.unpersist()
 
 
 def load_tables(spark: SparkSession, typed_tables: dict[str, DataFrame], ledger: DataFrame,

@@ -57,6 +57,28 @@ def warehouse_form(typed: DataFrame, table: Table | str) -> DataFrame:
     return ranked.filter(F.col("delivery_rank") == 1).drop("delivery_rank")
 
 
+def delivery_roles(typed: DataFrame, table: Table | str) -> DataFrame:
+    """Label every delivered row with ``_role`` in one keyed pass.
+
+    ``winner``: its key's first delivery; ``copy``: a later delivery identical to
+    the winner outside lineage; ``duplicate_key``: a later delivery with other
+    content; ``null_key``: a key part is null. The ranking and the comparison with
+    the winner share one shuffle and one sort.
+    """
+    spec = _spec(table)
+    key = list(spec.key)
+    content = F.struct(*[F.col(c) for c in spec.column_names if c not in key])
+    ranked = delivery_rank(typed.filter(key_not_null(key)), key)
+    winner = F.first(F.when(F.col("delivery_rank") == 1, content), ignorenulls=True).over(Window.partitionBy(*key))
+    role = (
+        F.when(F.col("delivery_rank") == 1, F.lit("winner"))
+        .when(winner.eqNullSafe(content), F.lit("copy"))
+        .otherwise(F.lit("duplicate_key"))
+    )
+    keyed = ranked.withColumn("_role", role).drop("delivery_rank")
+    return keyed.unionByName(typed.filter(~key_not_null(key)).withColumn("_role", F.lit("null_key")))
+
+
 def key_conflicts(typed: DataFrame, table: Table | str) -> DataFrame:
     """Rows that are not their key's winner and differ from it outside lineage, plus null-key rows.
 
@@ -64,19 +86,5 @@ def key_conflicts(typed: DataFrame, table: Table | str) -> DataFrame:
     not conflicts. Together with the winners these rows cover every distinct
     content of a key.
     """
-    spec = _spec(table)
-    key = list(spec.key)
-    content = [c for c in spec.column_names if c not in key]
-    null_keys = typed.filter(~key_not_null(key)).withColumn("reason", F.lit("null_key"))
-    ranked = delivery_rank(typed.filter(key_not_null(key)), key)
-    w = Window.partitionBy(*key)
-    winner = F.struct(*[F.col(c) for c in content])
-    flagged = ranked.withColumn(
-        "_winner", F.first(F.when(F.col("delivery_rank") == 1, winner), ignorenulls=True).over(w)
-    )
-    dupes = (
-        flagged.filter((F.col("delivery_rank") > 1) & ~F.col("_winner").eqNullSafe(winner))
-        .drop("delivery_rank", "_winner")
-        .withColumn("reason", F.lit("duplicate_key"))
-    )
-    return null_keys.unionByName(dupes)
+    roles = delivery_roles(typed, table)
+    return roles.filter(F.col("_role").isin("null_key", "duplicate_key")).withColumnRenamed("_role", "reason")
