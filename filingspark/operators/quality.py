@@ -1,4 +1,4 @@
-"""Data-quality audits and reference lookups over the filing tables."""
+"""Data-quality audits and identifier lookups over the filing tables."""
 
 from __future__ import annotations
 

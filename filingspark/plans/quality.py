@@ -1,4 +1,4 @@
-"""Jobs for the data-quality audits and reference lookups."""
+"""Jobs for the data-quality audits and identifier lookups."""
 
 from __future__ import annotations
 

@@ -6,6 +6,7 @@ from filingspark.operators import enrich as E
 
 
 def replies(spark, items):
+    """Model replies made up for the tests (task, content)."""
     rows = [(i, task, text) for i, (task, text) in enumerate(items)]
     return spark.createDataFrame(rows, "reply_id bigint, task string, content string").withColumn("page_id", F.col("reply_id"))
 

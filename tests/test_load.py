@@ -52,6 +52,7 @@ def test_failed_table_is_reported_and_others_continue(spark, small_dir):
 
 
 def test_ledger_operations(spark):
+    # Ledger entries and archive names made up for the test.
     rows = [("a.zip", "infotable", dt.datetime(2020, 1, 1)), ("a.zip", "INFOTABLE", dt.datetime(2021, 1, 1)),
             ("b.zip", None, dt.datetime(2019, 1, 1))]
     ledger = spark.createDataFrame(rows, L.LEDGER_SCHEMA)
