@@ -114,6 +114,29 @@ def verified_links(pairs: DataFrame, docs: DataFrame, threshold: float = THRESHO
     return both.mapInArrow(verify, "a long, b long, similarity double")
 
 
+def link_classes(links: DataFrame) -> DataFrame:
+    """``(id, component)`` of the connected components of ``links(a, b)``; a component's name is its smallest id.
+
+    Every document first joins its smallest neighbour. Links then run between
+    those, and the many links to one centre become few before components are searched.
+    """
+    both = links.select(F.col("a").alias("id"), F.col("b").alias("to")).unionByName(
+        links.select(F.col("b").alias("id"), F.col("a").alias("to")))
+    joined = stored(both.groupBy("id").agg(F.least(F.col("id"), F.min("to")).alias("parent")), "smallest-neighbours")
+
+    def parent_of(name: str) -> DataFrame:
+        return joined.select(F.col("id").alias(name), F.col("parent").alias(f"{name}_parent"))
+
+    contracted = (links.select("a", "b").join(parent_of("a"), "a").join(parent_of("b"), "b")
+                  .filter("a_parent != b_parent").select("a_parent", "b_parent"))
+    # A parent may have joined a neighbour of its own.
+    chained = joined.filter("id != parent").select(F.col("id").alias("a_parent"), F.col("parent").alias("b_parent"))
+    chained = chained.join(joined.select(F.col("parent").alias("a_parent")).distinct(), "a_parent", "left_semi")
+    components = connected_components(contracted.unionByName(chained).distinct(), "a_parent", "b_parent")
+    return joined.join(components.withColumnRenamed("vertex", "parent"), "parent", "left").select(
+        "id", F.coalesce("component", "parent").alias("component"))
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            threshold: float = THRESHOLD) -> DataFrame:
     """``(id_column, class_id, n_links)``: the near-duplicate class of each document.
@@ -134,9 +157,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         .filter("size(keys) > 0"), "representatives")
     pairs = candidate_pairs(representatives.select("id", "keys"))
     links = stored(verified_links(pairs, source, threshold), "links")
-    classes = connected_components(links, "a", "b").select(
-        F.col("vertex").alias("representative"), F.col("component"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("representative"))
+    classes = link_classes(links).withColumnRenamed("id", "representative")
+    ends = links.select(F.col("a").alias("representative")).union(links.select("b"))
     n_links = ends.groupBy("representative").agg(F.count(F.lit(1)).alias("n_links"))
     found = copies.join(classes.join(n_links, "representative"), "representative", "left").select(
         "digest", F.coalesce("component", "representative").alias("class_id"),
