@@ -85,16 +85,20 @@ def sentence_logits(sentences: Sentences, model: Model) -> np.ndarray:
     return np.bincount(sentences.sentence, word, len(sentences.text)) + model.bias
 
 
-def telling_features(s: Sentences, toxic: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Which of ``features`` more toxic documents hold than their share explains, by ``MIN_SCORE`` deviations."""
-    column = np.searchsorted(features, s.features)
-    pairs = np.unique(s.text[s.sentence][:, None] * len(features) + column)
-    document, feature = np.divmod(pairs, len(features))
-    all_docs = np.bincount(feature, minlength=len(features))
-    toxic_docs = np.bincount(feature, toxic[document], len(features))
+def telling_features(blocks: list[pa.RecordBatch], toxic: np.ndarray) -> np.ndarray:
+    """Which features more toxic documents hold than their share explains, by ``MIN_SCORE`` deviations, as flags."""
+    holds = np.zeros((2, 1 << FEATURE_BITS))
+    first = 0
+    for block in blocks:
+        s = split_sentences(block.column("text"))
+        pairs = np.unique((s.text[s.sentence][:, None] << FEATURE_BITS) | s.features)
+        feature = pairs & ((1 << FEATURE_BITS) - 1)
+        holds[0] += np.bincount(feature, minlength=1 << FEATURE_BITS)
+        holds[1] += np.bincount(feature, toxic[first + (pairs >> FEATURE_BITS)], 1 << FEATURE_BITS)
+        first += block.num_rows
     share = toxic.mean()
-    score = (toxic_docs - share * all_docs) / np.sqrt(np.maximum(all_docs * share * (1 - share), 1e-9))
-    return features[(toxic_docs >= MIN_DOCUMENTS) & (score >= MIN_SCORE)]
+    deviation = np.sqrt(np.maximum(holds[0] * share * (1 - share), 1e-9))
+    return (holds[1] >= MIN_DOCUMENTS) & ((holds[1] - share * holds[0]) / deviation >= MIN_SCORE)
 
 
 def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, rounds: int = 200,
@@ -103,24 +107,33 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, rounds: int =
 
     ``weight`` corrects each document for how its class was sampled. Only
     features that tell toxic documents apart get a weight, so that rare words of
-    single documents are not learned by heart.
+    single documents are not learned by heart. Texts are split block by block,
+    and only the telling features stay in memory.
     """
-    s = split_sentences(texts)
-    used = telling_features(s, toxic, np.unique(s.features))
-    at = np.searchsorted(used, s.features)
-    word, place = np.nonzero(np.append(used, -1)[at] == s.features)
-    column, sentence = at[word, place], s.sentence[word]
+    blocks = list(text_blocks(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text"))
+    telling = telling_features(blocks, toxic)
+    used = np.flatnonzero(telling)
+    columns, sentences, owners = [], [], []
+    n_texts = n_sentences = 0
+    for block in blocks:
+        s = split_sentences(block.column("text"))
+        word, place = np.nonzero(telling[s.features])
+        columns.append(np.searchsorted(used, s.features[word, place]))
+        sentences.append(s.sentence[word] + n_sentences)
+        owners.append(s.text + n_texts)
+        n_texts, n_sentences = n_texts + block.num_rows, n_sentences + len(s.text)
+    column, sentence, owner = np.concatenate(columns), np.concatenate(sentences), np.concatenate(owners)
     weight = weight / weight.sum()
     share = float(np.clip((weight * toxic).sum(), 1e-3, 1 - 1e-3))
     params = np.zeros(len(used) + 1)
-    params[-1] = np.log(share) - np.log(max(len(s.text) / max(len(texts), 1), 1.0)) - 2
+    params[-1] = np.log(share) - np.log(max(n_sentences / n_texts, 1.0)) - 2
     mean, square = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, rounds + 1):
-        z = np.bincount(sentence, params[column], len(s.text)) + params[-1]
+        z = np.bincount(sentence, params[column], n_sentences) + params[-1]
         odds = np.logaddexp(0, z)
-        clean = np.exp(-np.bincount(s.text, odds, len(texts)))
+        clean = np.exp(-np.bincount(owner, odds, n_texts))
         pull = np.where(toxic, -clean / np.maximum(1 - clean, 1e-6), 1.0) * weight
-        slope = pull[s.text] * np.exp(z - odds)
+        slope = pull[owner] * np.exp(z - odds)
         gradient = np.append(np.bincount(column, slope[sentence], len(used)) + decay * params[:-1], slope.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
