@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingspark.functions.parsing import STRIP_CHARS
+from filingspark.session import checkpointed
 
 # ---------------------------------------------------------------- replies
 
@@ -78,7 +79,8 @@ def v_double(obj: Column, path: str) -> Column:
 
 def _parsed(cleaned: Column, fields: list[str]) -> Column:
     schema = ", ".join(f"`{f}` variant" for f in fields) + ", `_corrupt` string"
-    return F.from_json(cleaned, schema, {"columnNameOfCorruptRecord": "_corrupt"})
+    return F.from_json(cleaned, schema, {
+        "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def _valid(cleaned: Column, parsed: Column) -> Column:
@@ -191,8 +193,7 @@ def fill_template(template: Column, output_format: Column, content: Column) -> C
         is_label = F.rtrim(line).endswith(":") & F.coalesce(nxt.contains("{content}"), F.lit(False))
         return ~line.contains("{content}") & ~is_label
 
-    stripped = F.rtrim(F.array_join(F.filter(lines, keep), "\n"), F.lit(STRIP_CHARS))
-    without = fmt(stripped)
+    without = F.rtrim(fmt(F.array_join(F.filter(lines, keep), "\n")), F.lit(STRIP_CHARS))
     blank = content.isNull() | (_trim(content) == "")
     return F.when(blank, without).otherwise(filled)
 
@@ -274,4 +275,4 @@ def run_inference(df: DataFrame, make_client: Callable[[], Any], input_col: str,
     """
     schema = f"{id_col} {dict(df.dtypes)[id_col]}, response {RESPONSE_TYPE}, error string"
     out = df.select(id_col, input_col).mapInPandas(_inference_partitions(make_client, input_col, id_col), schema)
-    return out.checkpoint()
+    return checkpointed(out)

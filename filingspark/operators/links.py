@@ -59,7 +59,7 @@ def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 out["url_plain"].append(plain)
                 out["url_base"].append(_join(base, href))
                 out["filename"].append(_filename(plain))
-                out["anchor_text"].append(element_text(el))
+                out["anchor_text"].append(own_text(el))
                 n += 1
         yield pa.RecordBatch.from_pydict(
             out,
@@ -204,9 +204,9 @@ def _match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 value = strat.get("value") or ""
                 if kind == "text":
                     needle = value.lower()
-                    hits = [e for e in visible if needle in own_text(e).lower()]
+                    hits = [e for e in visible if e.own_text and needle in e.own_text[0].lower()]
                 elif kind == "class":
-                    hits = [e for e in visible if value in e.classes]
+                    hits = [e for e in elements if value in e.classes]
                 elif kind == "id":
                     hits = [e for e in elements if e.attrs.get("id") == value][:1]
                 elif kind == "css":

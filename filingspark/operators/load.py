@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filingspark.operators.sizing import broadcast_if_small
 from filingspark.operators.warehouse import delivery_roles, key_not_null, warehouse_form
 from filingspark.schemas import CHILD_TABLES, LOAD_ORDER, TABLES, table as lookup_table
 from filingspark.sources.tables import write_partitioned
+from filingspark.session import checkpointed
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()),
@@ -110,7 +110,7 @@ def insert_ignore(target: DataFrame | None, batch: DataFrame, table: str) -> Dat
 def _existing_keys(existing: DataFrame | None, batch: DataFrame, key: list[str]) -> DataFrame | None:
     if existing is None:
         return None
-    accessions = broadcast_if_small(batch.select("accession_number").distinct())
+    accessions = batch.select("accession_number").distinct()
     return existing.select(*key).join(accessions, "accession_number", "left_semi")
 
 
@@ -154,13 +154,23 @@ def load_table(spark: SparkSession, typed: DataFrame, table: str, covered: DataF
             return stats, pairs
         existing = spark.read.schema(spec.schema).parquet(target) if path_exists(spark, target) else None
         winners = roles.filter(F.col("_role") == "winner").drop("_role")
-        keys = _existing_keys(existing, winners, key)
-        fresh = winners if keys is None else winners.join(keys, key, "left_anti")
+        conflicts = roles.filter(F.col("_role").isin("null_key", "duplicate_key")).withColumnRenamed("_role", "reason")
+        fresh = winners
+        if existing is not None:
+            content = F.struct(*[F.col(c) for c in spec.column_names if c not in key])
+            accessions = winners.select("accession_number").distinct()
+            loaded = existing.join(accessions, "accession_number", "left_semi").select(*key, content.alias("_loaded"))
+            met = winners.join(loaded, key, "left")
+            fresh = met.filter("_loaded IS NULL").drop("_loaded")
+            # The loaded row stays; a new row with other content is kept as a reject.
+            changed = met.filter(F.col("_loaded").isNotNull() & ~F.col("_loaded").eqNullSafe(content))
+            conflicts = conflicts.unionByName(changed.drop("_loaded").withColumn("reason", F.lit("duplicate_key")))
+        # Rejects first, by archive: a run repeated after a failure writes the same partitions again.
+        (conflicts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("archive").parquet(f"{rejects_dir}/{spec.name}"))
         inserted = Observation(f"inserted_{spec.name}")
-        write_partitioned(fresh, target, mode="append", observation=inserted, rows=stats.rows_read)
+        write_partitioned(fresh, target, mode="append", observation=inserted)
         stats.rows_inserted = inserted.get["n"]
-        rejects = roles.filter(F.col("_role").isin("null_key", "duplicate_key")).withColumnRenamed("_role", "reason")
-        rejects.write.mode("append").parquet(f"{rejects_dir}/{spec.name}")
         return stats, pairs
     finally:
         roles.unpersist()
@@ -174,14 +184,14 @@ def load_tables(spark: SparkSession, typed_tables: dict[str, DataFrame], ledger:
     A table that fails is reported with its error and the others continue; its
     pairs stay pending. The new ledger is written only after all data writes.
     """
-    covered = covered_pairs(ledger).checkpoint()
+    covered = checkpointed(covered_pairs(ledger))
     wanted = [n for n in LOAD_ORDER if n in typed_tables and (not table or table.lower() == n)]
 
     def run(name: str):
         try:
             return load_table(spark, typed_tables[name], name, covered, warehouse_dir, f"{warehouse_dir}/_rejects")
         except Exception as exc:  # a failed table is recorded; the rest continue
-            return TableLoad(name, errors=[f"{name}: {type(exc).__name__}: {exc}"[:500]]), None
+            return TableLoad(name, errors=[f"{name}: {type(exc).__name__}: {exc}"]), None
 
     # Parent first and holdings last; the tables in between do not depend on each
     # other, so their (small) jobs run concurrently on the same executors.
@@ -202,7 +212,7 @@ def load_tables(spark: SparkSession, typed_tables: dict[str, DataFrame], ledger:
         for p in loaded_pairs[1:]:
             done = done.unionByName(p)
         # Materialized first: the new ledger may overwrite the path it was read from.
-        mark_imported(ledger, done, at).checkpoint().write.mode("overwrite").parquet(ledger_path)
+        checkpointed(mark_imported(ledger, done, at)).write.mode("overwrite").parquet(ledger_path)
     return results
 
 
@@ -225,7 +235,6 @@ def delete_filings(spark: SparkSession, warehouse_dir: str, accessions: DataFram
     remaining)`` per table; a repeated call removes nothing.
     """
     listed = accessions.select(F.trim("accession_number").alias("accession_number")).distinct()
-    listed = broadcast_if_small(listed)
     out = []
     for name in (LOAD_ORDER if cascade else ("submission",)):
         spec = TABLES[name]

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filingspark.session import checkpointed
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def row_positions(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
     """Add ``name``: the row's 1-based position when ordered by ``order`` (ascending)."""
     sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = sorted_rows.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    tagged = checkpointed(sorted_rows.withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     with_part = tagged.withColumn("_part", part).withColumn("_local", local)
@@ -26,8 +28,7 @@ def row_positions(df: DataFrame, order: list[str], name: str = "position") -> Da
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("_part", "_offset")
-    # One row per partition of ``df``: bounded by the partition count, so it is safe to broadcast.
-    out = with_part.join(F.broadcast(offsets), "_part")
+    out = with_part.join(offsets, "_part")
     return out.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint")).drop(
         "_mid", "_part", "_local", "_offset"
     )

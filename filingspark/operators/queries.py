@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingspark.operators.sizing import broadcast_if_small
 
 DEFAULT_SINCE = dt.date(2023, 1, 1)
 
@@ -30,7 +29,7 @@ def manager_holdings(holdings: DataFrame, filings: DataFrame, cik: int | str,
 
     Issuer names group without regard to case; the smallest spelling is shown.
     """
-    accessions = broadcast_if_small(manager_filings(filings, cik, since))
+    accessions = manager_filings(filings, cik, since)
     rows = holdings.join(accessions, "accession_number", "left_semi")
     return rows.groupBy(F.upper("nameofissuer").alias("_issuer"), "cusip").agg(
         F.min("nameofissuer").alias("nameofissuer"),

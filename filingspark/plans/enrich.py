@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-import re
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,37 +59,7 @@ def assemble_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.assemble_chats(read_table(spark, data_dir, "conversations"))
 
 
-class PageOutlineClient:
-    """A deterministic offline model: answers page prompts with the page's title and links.
-
-    It stands in for a hosted model where none is reachable, and makes the
-    prompt -> call -> clean -> parse path testable end to end. Token counts are
-    whitespace word counts.
-    """
-
-    provider = "offline"
-    model = "page-outline"
-    _title = re.compile(r"<title[^>]*>(.*?)</title>", re.I | re.S)
-    _href = re.compile(r"""href\s*=\s*["']([^"']+)["']""", re.I)
-
-    def complete(self, prompt):
-        text = prompt if isinstance(prompt, str) else "\n\n".join(m["content"] for m in prompt)
-        title = self._title.search(text)
-        answer = {
-            "title": title.group(1).strip() if title else "",
-            "summary": "",
-            "links": self._href.findall(text),
-        }
-        content = json.dumps(answer)
-        n_in, n_out = len(text.split()), len(content.split())
-        return {
-            "content": content, "model": self.model, "provider": self.provider,
-            "prompt_tokens": n_in, "completion_tokens": n_out, "total_tokens": n_in + n_out,
-            "metadata": {"chars": str(len(text))},
-        }
-
-
-def run_inference(spark: SparkSession, data_dir: str, make_client=PageOutlineClient) -> DataFrame:
+def run_inference(spark: SparkSession, data_dir: str, make_client: Callable[[], Any]) -> DataFrame:
     """Page prompts and chat prompts sent through ``make_client``; responses and errors kept."""
     pages = E.render_prompts(read_table(spark, data_dir, "crawl_pages"), PAGE_TEMPLATE, PAGE_OUTPUT_FORMAT)
     chats = E.assemble_chats(read_table(spark, data_dir, "conversations"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from filingspark.operators import holdings as H
 from filingspark.operators import queries as Q
-from filingspark.operators.sizing import at_most, broadcast_if_small
 from filingspark.operators.warehouse import warehouse_form
 from filingspark.plans.common import effective, typed, warehouse
 
@@ -32,11 +31,9 @@ def manager_holdings(spark: SparkSession, data_dir: str, cik: int | str = EXAMPL
     is the same and only that manager's holdings are ever shuffled.
     """
     raw_filings = typed(spark, data_dir, "submission")
-    candidates = broadcast_if_small(
-        raw_filings.filter(F.col("cik") == F.lit(Q.parse_cik(cik))).select("accession_number").distinct()
-    )
+    candidates = raw_filings.filter(F.col("cik") == F.lit(Q.parse_cik(cik))).select("accession_number").distinct()
     filings = warehouse_form(raw_filings.join(candidates, "accession_number", "left_semi"), "submission")
-    accessions = broadcast_if_small(Q.manager_filings(filings, cik, since))
+    accessions = Q.manager_filings(filings, cik, since)
     rows = typed(spark, data_dir, "infotable").join(accessions, "accession_number", "left_semi")
     return Q.manager_holdings(warehouse_form(rows, "infotable"), filings, cik, since)
 
@@ -49,17 +46,13 @@ def security_totals(spark: SparkSession, data_dir: str, cusip: str = EXAMPLE_CUS
     """Total value of one security per issuer spelling.
 
     Only keys with some delivered row naming the security can have it in their
-    winning row. When those keys are few they are broadcast into the raw holdings
-    before de-duplication (exact: each kept key keeps all its rows); a security
-    held on a large share of all rows takes the plain path over the warehouse form.
+    winning row, so only the rows of those keys are de-duplicated (exact: each kept
+    key keeps all its rows).
     """
     rows = typed(spark, data_dir, "infotable")
     keys = rows.filter(F.col("cusip") == F.lit(cusip.strip().upper())).select("accession_number", "infotable_sk").distinct()
-    if at_most(keys):
-        holdings = warehouse_form(rows.join(F.broadcast(keys), ["accession_number", "infotable_sk"], "left_semi"), "infotable")
-    else:
-        holdings = warehouse(spark, data_dir, "infotable")
-    return Q.security_totals(holdings, cusip)
+    rows = rows.join(keys, ["accession_number", "infotable_sk"], "left_semi")
+    return Q.security_totals(warehouse_form(rows, "infotable"), cusip)
 
 
 def null_counts(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:

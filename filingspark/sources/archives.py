@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filingspark.session import checkpointed
+
 # Archive suffixes that are opened (case-sensitive), longest first.
 SUFFIXES = (".tar.gz", ".tgz", ".tar", ".zip")
 
@@ -165,7 +167,7 @@ def expand_archives(archives: DataFrame, out_dir: str, extensions: list[str] | N
         _unpack_batches(out_dir, exts, excl, layout),
         "archive string, member string, size bigint, path string, stored_path string, error string",
     )
-    return listed.checkpoint()
+    return checkpointed(listed)
 
 
 def filter_members(members: DataFrame, extensions: list[str] | None = None,

@@ -26,8 +26,8 @@ SCHEMAS = {
 
 
 def write_manifest(df: DataFrame, path: str) -> None:
-    """Write a manifest (small: one row per spec, URL, member or table)."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    """Write a manifest: one row per spec, URL, member or table."""
+    df.write.mode("overwrite").json(path)
 
 
 def read_manifest(spark: SparkSession, path: str, kind: str) -> DataFrame:

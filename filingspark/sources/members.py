@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingspark.functions.parsing import strip_text
+from filingspark.session import checkpointed
 
 BOM = "\ufeff"  # byte-order mark some writers put before the header
 
@@ -22,19 +23,20 @@ def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 
     ``file_name`` is the file's last two path segments (its folder and name).
     """
-    raw = spark.read.text(paths).select(
-        F.substring_index(F.col("_metadata.file_path"), "/", -2).alias("file_name"),
+    raw = checkpointed(spark.read.text(paths).select(
+        # The scan reports paths URL-encoded, except for plus signs.
+        F.substring_index(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), "/", -2)
+        .alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("_mid"),
         F.make_valid_utf8("value").alias("value"),
-    ).checkpoint()
+    ))
     blocks = raw.groupBy("file_name", "block_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )
     earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    # One row per file split: bounded by the scan's partition count.
-    numbered = raw.join(F.broadcast(offsets.drop("_n")), ["file_name", "block_start"])
+    numbered = raw.join(offsets.drop("_n"), ["file_name", "block_start"])
     line_no = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
     return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "value")
 
@@ -46,7 +48,9 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    return F.split(line, "\t", -1)
+    """Fields of a line; tabs inside a field that starts with a double quote belong to it."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(r'((?:"[^"]*+(?:""[^"]*+)*+")?[^\t]*)\t'), F.lit(1))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, "\t", -1))
 
 
 def member_lines(spark: SparkSession, manifest: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -65,9 +69,10 @@ def member_lines(spark: SparkSession, manifest: DataFrame, out_dir: str) -> tupl
         empty = "archive string, member string, table_type string, line_no bigint, value string"
         return files, spark.createDataFrame([], empty)
     lines = numbered_lines(spark, stored)
-    # One row per member file: bounded by the archives' member lists.
-    joined = lines.join(F.broadcast(files.select("file_name", "archive", "member", "table_type")), "file_name")
-    return files, joined.select("archive", "member", "table_type", "line_no", "value")
+    joined = lines.join(files.select("file_name", "archive", "member", "table_type"), "file_name", "left")
+    # Every scanned line must belong to a listed member; losing one silently would lose its rows.
+    known = F.coalesce("archive", F.raise_error(F.concat(F.lit("no member is listed for the file "), F.col("file_name"))))
+    return files, joined.select(known.alias("archive"), "member", "table_type", "line_no", "value")
 
 
 def read_member_tables(spark: SparkSession, manifest: DataFrame, out_dir: str) -> DataFrame:
@@ -81,7 +86,7 @@ def read_member_tables(spark: SparkSession, manifest: DataFrame, out_dir: str) -
     headers = lines.filter(F.col("line_no") == 1).select("archive", "member", header_fields.alias("_header"))
     data = lines.filter((F.col("line_no") > 1) & strip_text(F.col("value")).isNotNull())
     values = split_fields(F.col("value"))
-    bound = data.join(F.broadcast(headers), ["archive", "member"]).select(
+    bound = data.join(headers, ["archive", "member"]).select(
         "archive", "member", "table_type", "line_no",
         F.map_from_arrays(
             F.col("_header"),

@@ -20,32 +20,19 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, f"raw_{table.lower().removeprefix('raw_')}")
 
 
-# Rows per output task of a partitioned write whose row count is known.
-ROWS_PER_WRITE_TASK = 1_000_000
-
-
 def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite",
-                      observation: Observation | None = None, rows: int | None = None) -> None:
+                      observation: Observation | None = None) -> None:
     """Write a warehouse table as Parquet partitioned by archive.
 
-    Rows are range-partitioned on ``(archive, accession_number)`` first, so each
-    task writes one or a few archives (few files per archive) and an archive
-    holding a large share of the rows is split over many tasks instead of one.
-    Files are sorted by accession number, so Parquet min/max statistics skip row
-    groups for accession lookups. An ``observation`` (row count ``n``) is taken
-    after the range shuffle, so the sampling pass does not count rows twice.
-    With a known row count (``rows``) the number of write tasks follows from it,
-    and a small table is written by one task without the range-sampling pass.
+    Rows are rebalanced by archive first: adaptive execution joins small archives
+    into one task and splits an archive that holds a large share of the rows, and
+    each task writes few files. Files are sorted by accession number, so Parquet
+    min/max statistics skip row groups for accession lookups. An ``observation``
+    (row count ``n``) counts the rows written.
     """
-    if rows is not None and rows <= ROWS_PER_WRITE_TASK:
-        ranged = df.repartition(1)
-    elif rows is not None:
-        ranged = df.repartitionByRange(-(-rows // ROWS_PER_WRITE_TASK), "archive", "accession_number")
-    else:
-        ranged = df.repartitionByRange("archive", "accession_number")
     if observation is not None:
-        ranged = ranged.observe(observation, F.count(F.lit(1)).alias("n"))
-    (ranged.sortWithinPartitions("archive", "accession_number")
+        df = df.observe(observation, F.count(F.lit(1)).alias("n"))
+    (df.hint("rebalance", "archive").sortWithinPartitions("archive", "accession_number")
        .write.mode(mode).partitionBy("archive").parquet(path))
 
 

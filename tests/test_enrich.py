@@ -93,3 +93,17 @@ def test_run_inference_keeps_errors(spark):
     assert got[1]["response"]["content"] == "A" and got[1]["error"] is None
     assert got[1]["response"]["metadata"] == {"k": "1"} and got[1]["response"]["processing_time"] >= 0
     assert got[2]["response"] is None and "model unavailable" in got[2]["error"]
+
+
+def test_only_strict_json_is_valid(spark):
+    # Replies made up for the test.
+    replies = spark.createDataFrame(
+        [(1, "analyze_webdata", 1, "{'title': 'x'}"), (2, "analyze_webdata", 1, '{"title": NaN}'),
+         (3, "analyze_webdata", 1, '{"title": "x"}')], "reply_id long, task string, page_id long, content string")
+    assert {r["reply_id"]: r["valid"] for r in E.parse_webpage_analysis(replies).collect()} == {1: False, 2: False, 3: True}
+
+
+def test_blank_content_strips_after_the_format_is_filled_in(spark):
+    pages = spark.createDataFrame([(1, " ")], "page_id long, html string")
+    prompt = E.render_prompts(pages, "Answer:\n{output_format}\n\nPage:\n{content}", "json  \n").first()["prompt"]
+    assert prompt == "Answer:\njson"

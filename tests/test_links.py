@@ -76,3 +76,16 @@ def test_match_elements(spark):
     assert [g for g in got if g[0] == 2] == [(2, 0, "button", "Holdings Data Sets")]
     assert [g[2] for g in got if g[0] == 3] == ["a", "a", "a", "a"]
     assert not [g for g in got if g[0] == 4]
+
+
+def test_download_rule_and_text_strategy_read_own_text(spark):
+    html = ('<a href="a.zip?x">download</a><a href="b.zip?x"><b>download</b></a>'
+            '<div>first<p class="k">Get it</p>get</div><script class="k"></script>')
+    page = spark.createDataFrame([(1, 1, "http://h.example/", html)], "page_id long, spec_id long, url string, html string")
+    rules = {r["file_url"][-7]: r["rules"] for r in Lk.harvest_links(page).collect()}
+    assert rules == {"a": [2, 4], "b": [2]}
+    specs = spark.createDataFrame(
+        [(1, [("text", "GET", None, True), ("class", "k", None, True)])],
+        "spec_id long, click_strategies array<struct<type: string, value: string, description: string, click_all: boolean>>")
+    found = [(r["selector_idx"], r["tag"]) for r in Lk.match_elements(specs, page).orderBy("selector_idx", "ordinal").collect()]
+    assert found == [(0, "p"), (1, "p"), (1, "script")]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from filingspark.operators import load as L
 from filingspark.plans.common import typed
 from filingspark.plans.loading import build_warehouse, load_warehouse
-from filingspark.schemas import LOAD_ORDER, SIGNATURE
+from filingspark.schemas import LOAD_ORDER, OTHERMANAGER2, SIGNATURE
 from filingspark.session import new_run_dir
 
 AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -115,3 +115,27 @@ def test_insert_ignore_keeps_existing_rows(spark):
     ], SUBMISSION.schema)
     got = L.insert_ignore(target, batch, "submission").collect()
     assert [(r["accession_number"], r["submissiontype"]) for r in got] == [("B", "early")]
+
+
+def test_changed_row_of_a_loaded_key_is_rejected_once(spark):
+    run = new_run_dir(spark, "test-conflict")
+    covered = spark.createDataFrame([], "archive string, table_name string")
+
+    # Made-up deliveries: the later archive changes the name under a loaded key.
+    def delivery(archive, *names):
+        spec = OTHERMANAGER2
+        rows = [{**dict.fromkeys(spec.schema.names), "accession_number": "0000000001-20-000001", "sequencenumber": i,
+                 "name": name, "archive": archive, "line_no": i} for i, name in enumerate(names, 1)]
+        return spark.createDataFrame([tuple(r[c] for c in spec.schema.names) for r in rows], spec.schema)
+
+    def load(rows):
+        L.load_table(spark, rows, "othermanager2", covered, f"{run}/wh", f"{run}/rejects")
+        return [(r["archive"], r["name"], r["reason"]) for r in spark.read.parquet(f"{run}/rejects/othermanager2").collect()]
+
+    first = delivery("2020q1_form13f.zip", "One", "Two")
+    L.load_table(spark, first, "othermanager2", covered, f"{run}/wh", f"{run}/rejects")
+    later = delivery("2020q2_form13f.zip", "One", "Changed", "Three")
+    expected = [("2020q2_form13f.zip", "Changed", "duplicate_key")]
+    assert load(later) == expected
+    assert load(later) == expected
+    assert {r["name"] for r in spark.read.parquet(f"{run}/wh/othermanager2").collect()} == {"One", "Two", "Three"}
