@@ -30,9 +30,11 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite",
     min/max statistics skip row groups for accession lookups. An ``observation``
     (row count ``n``) counts the rows written.
     """
+    balanced = df.hint("rebalance", "archive")
     if observation is not None:
-        df = df.observe(observation, F.count(F.lit(1)).alias("n"))
-    (df.hint("rebalance", "archive").sortWithinPartitions("archive", "accession_number")
+        # After the shuffle: adaptive execution removes an empty one together with what lies below it.
+        balanced = balanced.observe(observation, F.count(F.lit(1)).alias("n"))
+    (balanced.sortWithinPartitions("archive", "accession_number")
        .write.mode(mode).partitionBy("archive").parquet(path))
 
 
