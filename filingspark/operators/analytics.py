@@ -204,8 +204,9 @@ def latest_portfolios(eff: DataFrame) -> DataFrame:
         F.coalesce(F.sum("sshprnamt"), F.lit(0).cast("bigint")).alias("shares"),
         F.sum("value_usd").alias("value_usd"),
     )
-    latest = per_period.groupBy("cik").agg(F.max("periodofreport").alias("periodofreport"))
-    return per_period.join(latest, ["cik", "periodofreport"]).select(
+    latest = F.max("periodofreport").over(Window.partitionBy("cik"))
+    held = per_period.filter(F.col("cik").isNotNull()).withColumn("_latest", latest)
+    return held.filter(F.col("periodofreport") == F.col("_latest")).select(
         "cik", "cusip", "periodofreport", "nameofissuer", "shares", F.col("value_usd").cast(USD).alias("value_usd")
     )
 

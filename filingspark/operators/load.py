@@ -178,13 +178,15 @@ def load_table(spark: SparkSession, typed: DataFrame, table: str, covered: DataF
 
 def load_tables(spark: SparkSession, typed_tables: dict[str, DataFrame], ledger: DataFrame,
                 warehouse_dir: str, ledger_path: str, at: dt.datetime,
-                table: str | None = None) -> list[TableLoad]:
+                table: str | None = None, force: bool = False) -> list[TableLoad]:
     """Load every pending table, parent first and holdings last, then write the ledger.
 
     A table that fails is reported with its error and the others continue; its
     pairs stay pending. The new ledger is written only after all data writes.
+    ``table`` loads that table alone; ``force`` also reads archives that the ledger
+    covers (keys already loaded stay as they are).
     """
-    covered = checkpointed(covered_pairs(ledger))
+    covered = checkpointed(covered_pairs(ledger).filter(F.lit(not force)))
     wanted = [n for n in LOAD_ORDER if n in typed_tables and (not table or table.lower() == n)]
 
     def run(name: str):
@@ -249,8 +251,8 @@ def delete_filings(spark: SparkSession, warehouse_dir: str, accessions: DataFram
             kept = (
                 current.filter(F.col("archive").isin(affected))
                 .join(listed, "accession_number", "left_anti")
-                .checkpoint()
             )
+            kept = checkpointed(kept)
             survivors = {r["archive"] for r in kept.select("archive").distinct().collect()}
             (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("archive").parquet(path))

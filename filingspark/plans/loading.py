@@ -54,11 +54,13 @@ def clear_imported(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
-                   ledger_path: str | None = None, at: dt.datetime = EXAMPLE_AT) -> DataFrame:
-    """Incremental keyed load of all seven tables into ``warehouse_dir`` (a fresh run folder by default).
+                   ledger_path: str | None = None, at: dt.datetime = EXAMPLE_AT,
+                   table: str | None = None, force: bool = False) -> DataFrame:
+    """Incremental keyed load of all seven tables, or of ``table``, into ``warehouse_dir`` (a fresh run folder by default).
 
     The ledger starts as the input ``import_ledger`` unless ``ledger_path`` already
-    holds one; the updated ledger is written to ``ledger_path``.
+    holds one; the updated ledger is written to ``ledger_path``. ``force`` reads
+    archives again that the ledger already covers.
     """
     run = None
     if warehouse_dir is None or ledger_path is None:
@@ -70,7 +72,7 @@ def load_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     else:
         ledger = _ledger(spark, data_dir)
     typed_tables = {name: typed(spark, data_dir, name) for name in LOAD_ORDER}
-    results = L.load_tables(spark, typed_tables, ledger, warehouse_dir, ledger_path, at)
+    results = L.load_tables(spark, typed_tables, ledger, warehouse_dir, ledger_path, at, table, force)
     return L.load_report(spark, results)
 
 

@@ -11,7 +11,7 @@ from filingspark.operators import links as Lk
 from filingspark.operators import load as L
 from filingspark.operators.normalize import normalize_table
 from filingspark.schemas import LOAD_ORDER, table as lookup_table
-from filingspark.session import new_run_dir
+from filingspark.session import checkpointed, new_run_dir
 from filingspark.sources import archives as Ar
 from filingspark.sources import members as M
 from filingspark.sources.manifests import read_manifest, write_manifest
@@ -80,11 +80,13 @@ def member_table(rows: DataFrame, table: str) -> DataFrame:
     return normalize_table(flat, spec)
 
 
-def run_all_stages(spark: SparkSession, data_dir: str, start: str = "crawl", run_dir: str | None = None) -> DataFrame:
+def run_all_stages(spark: SparkSession, data_dir: str, start: str = "crawl", run_dir: str | None = None,
+                   table: str | None = None, force: bool = False) -> DataFrame:
     """Crawl report -> download plan -> unpack -> normalize -> keyed load, resumable at any stage.
 
     Each stage writes its JSON manifest into ``run_dir``; starting at a later stage
-    reads the earlier manifest instead of recomputing it. Returns the load report.
+    reads the earlier manifest instead of recomputing it. ``table`` and ``force`` act
+    on the load as in ``load_tables``. Returns the load report.
     """
     stages = ("crawl", "plan", "unpack", "load")
     if start not in stages:
@@ -101,14 +103,14 @@ def run_all_stages(spark: SparkSession, data_dir: str, start: str = "crawl", run
         manifest = Ar.unpack_archives(archives, f"{run}/members")
         write_manifest(manifest, f"{run}/extraction_manifest.json")
     manifest = read_manifest(spark, f"{run}/extraction_manifest.json", "extraction")
-    rows = M.read_member_tables(spark, manifest, f"{run}/members").checkpoint()
+    rows = checkpointed(M.read_member_tables(spark, manifest, f"{run}/members"))
     typed_tables = {name: member_table(rows, name) for name in LOAD_ORDER}
     ledger_path = f"{run}/import_ledger"
     if L.path_exists(spark, ledger_path):
         ledger = spark.read.schema(L.LEDGER_SCHEMA).parquet(ledger_path)
     else:
         ledger = read_table(spark, data_dir, "import_ledger").select("archive", "table_name", "imported_at")
-    results = L.load_tables(spark, typed_tables, ledger, f"{run}/warehouse", ledger_path, EXAMPLE_AT)
+    results = L.load_tables(spark, typed_tables, ledger, f"{run}/warehouse", ledger_path, EXAMPLE_AT, table, force)
     return L.load_report(spark, results)
 
 

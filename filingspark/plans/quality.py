@@ -75,12 +75,15 @@ def archive_period_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return Qa.archive_period_spread(typed(spark, data_dir, "submission"))
 
 
-def manager_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest name and address per manager, upserted into a directory table by cik."""
+def manager_directory(spark: SparkSession, data_dir: str, existing_path: str | None = None) -> DataFrame:
+    """Latest name and address per manager, upserted by cik into the directory at ``existing_path`` if given.
+
+    The merged directory is written to a new folder; the existing one is only read.
+    """
     fresh = Qa.manager_directory(warehouse(spark, data_dir, "submission"), warehouse(spark, data_dir, "coverpage"))
     path = f"{new_run_dir(spark, 'manager-directory')}/directory"
-    empty = spark.createDataFrame([], fresh.schema)
-    Qa.upsert_directory(empty, fresh).write.mode("overwrite").parquet(path)
+    existing = spark.read.schema(fresh.schema).parquet(existing_path) if existing_path else fresh.limit(0)
+    Qa.upsert_directory(existing, fresh).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -1,25 +1,28 @@
 """Unpacking landed archives into member files on shared storage.
 
 Archives cannot be split, so each archive is one unit of work: the archive table
-is hash-partitioned by name and a ``mapInArrow`` pass opens each archive with
+is hash-partitioned by name without suffix and a ``mapInArrow`` pass opens each archive with
 ``zipfile`` or ``tarfile``, applies the member filters *before* decompressing,
-and streams every kept member to ``{out_dir}/{stem}__{basename}``. Only
-basenames are used, so a member can never escape the output folder. A member
-whose output name is already taken is written to ``_collisions/`` instead of
-overwriting, and the manifest reports the collision. A corrupt archive yields
+and streams every kept member to ``{out_dir}/{stem}__{basename}``, on the file
+system that the folder's URI names. Only basenames are used, so a member can never
+escape the output folder. A member whose output name another may take is written to
+``_collisions/``, and the manifest reports the collision. Names depend on the
+archives alone, so a task that runs again replaces its own files. A corrupt archive yields
 one error row and the other archives continue.
 """
 
 from __future__ import annotations
 
 import io
-import os
+import posixpath
+import re
 import tarfile
 import uuid
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,8 +71,13 @@ def member_kept(member: str, extensions: list[str] | None, exclude: list[str] |
     return not any(p and p.lower() in lower for p in (exclude or []))
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    """File system and path of a folder given as a local path or a URI (``hdfs://``, ``s3a://``, ...)."""
+    if folder.startswith("file:"):
+        return LocalFileSystem(), "/" + folder[len("file:"):].lstrip("/")
+    if "://" not in folder:
+        return LocalFileSystem(), folder
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
 def _open_members(content: bytes, suffix: str):
@@ -86,30 +94,29 @@ def _open_members(content: bytes, suffix: str):
                 yield m.name, (lambda m=m: tf.extractfile(m))
 
 
-def _store(out_root: str, relative: str, opener) -> int:
+def _store(files: FileSystem, out_root: str, relative: str, opener) -> int:
     """Stream one member to ``out_root/relative`` via a temporary name; returns bytes written."""
-    target = os.path.join(out_root, relative)
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = f"{out_root}/{relative}"
+    files.create_dir(posixpath.dirname(target), recursive=True)
     tmp = f"{target}.{uuid.uuid4().hex}.part"
     size = 0
-    with opener() as src, open(tmp, "wb") as dst:
+    with opener() as src, files.open_output_stream(tmp) as dst:
         while True:
             chunk = src.read(1 << 20)
             if not chunk:
                 break
             dst.write(chunk)
             size += len(chunk)
-    os.replace(tmp, target)
+    files.move(tmp, target)
     return size
 
 
 def _unpack_batches(out_dir: str, extensions, exclude, layout: str = "flat"):
-    out_root = _local(out_dir)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, out_root = _file_system(out_dir)
         for batch in batches:
             rows = {f.name: [] for f in RAW_SCHEMA}
-            for archive, content in zip(batch.column("archive").to_pylist(), batch.column("content").to_pylist()):
+            for archive, content, delivery in zip(*[batch.column(c).to_pylist() for c in ("archive", "content", "delivery")]):
                 named = archive_stem(archive or "")
                 if named is None:
                     continue
@@ -121,11 +128,13 @@ def _unpack_batches(out_dir: str, extensions, exclude, layout: str = "flat"):
                             continue
                         base = member.rsplit("/", 1)[-1]
                         path = f"{stem}__{base}" if layout == "flat" else f"{stem}/{base}"
-                        stored = path if path not in taken else f"_collisions/{stem}__{n}__{base}"
-                        if stored == path and os.path.exists(os.path.join(out_root, path)):
-                            stored = f"_collisions/{stem}__{uuid.uuid4().hex[:8]}__{base}"
+                        # With underscores there, another stem and basename may give the same name.
+                        shared = layout == "flat" and ("__" in base or base.startswith("_"))
+                        stored = path
+                        if path in taken or delivery > 1 or shared:
+                            stored = f"_collisions/{delivery}-{n}-{len(stem)}-{stem}__{base}"
                         taken.add(path)
-                        size = _store(out_root, stored, opener)
+                        size = _store(files, out_root, stored, opener)
                         found.append((archive, member, size, path, stored, None))
                 except Exception as exc:  # corrupt archive: one error row, the rest continue
                     found = [(archive, None, None, None, None, f"{type(exc).__name__}: {exc}")]
@@ -162,7 +171,10 @@ def expand_archives(archives: DataFrame, out_dir: str, extensions: list[str] | N
         raise ValueError(f"layout must be one of {LAYOUTS}")
     exts = normalize_extensions(extensions)
     excl = [p for p in (exclude or []) if p]
-    work = archives.select("archive", "content").repartition(F.col("archive"))
+    # Archives of one stem share output names; all but the first are stored apart.
+    stem = F.regexp_replace("archive", r"\.(tar\.gz|tgz|tar|zip)$", "")
+    same_stem = Window.partitionBy(stem).orderBy("archive", F.xxhash64("content"))
+    work = archives.select("archive", "content", F.row_number().over(same_stem).alias("delivery"))
     listed = work.mapInArrow(
         _unpack_batches(out_dir, exts, excl, layout),
         "archive string, member string, size bigint, path string, stored_path string, error string",

@@ -112,3 +112,23 @@ def test_read_members_in_subdirectory_layout(spark):
     per_member = {(r["archive"], r["member"]): r["count"] for r in got.groupBy("archive", "member").count().collect()}
     assert per_member[("2020q2_form13f.zip", "SUBMISSION.tsv")] == 2
     assert per_member[("2020q3_form13f.tar.gz", "d/SUBMISSION.tsv")] == 1
+
+
+def test_members_of_equal_names_are_all_kept(spark):
+    out = f"file://{new_run_dir(spark, 'test-unpack-uri')}/members"
+    # Made up: two archives with one stem, and two stems whose members get the same output name.
+    rows = [("a.zip", zip_bytes([("SUBMISSION.tsv", SUBMISSION), ("b__INFO.tsv", INFO)])),
+            ("a.tar.gz", tar_bytes([("SUBMISSION.tsv", REORDERED)])),
+            ("a__b.zip", zip_bytes([("INFO.tsv", b"OTHER\n1\n")]))]
+    want = {("a.zip", "SUBMISSION.tsv"): SUBMISSION, ("a.zip", "b__INFO.tsv"): INFO,
+            ("a.tar.gz", "SUBMISSION.tsv"): REORDERED, ("a__b.zip", "INFO.tsv"): b"OTHER\n1\n"}
+    names = []
+    for _ in range(2):  # a repeated attempt writes the same files again
+        listed = Ar.unpack_archives(spark.createDataFrame(rows, "archive string, content binary"), out).collect()
+        got = {}
+        for r in listed:
+            with open(f"{out.removeprefix('file://')}/{r['stored_path']}", "rb") as f:
+                got[(r["archive"], r["member"])] = f.read()
+        assert got == want
+        names.append(sorted(r["stored_path"] for r in listed))
+    assert names[0] == names[1]

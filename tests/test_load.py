@@ -139,3 +139,14 @@ def test_changed_row_of_a_loaded_key_is_rejected_once(spark):
     assert load(later) == expected
     assert load(later) == expected
     assert {r["name"] for r in spark.read.parquet(f"{run}/wh/othermanager2").collect()} == {"One", "Two", "Three"}
+
+
+def test_forced_load_of_one_table_reads_again_and_inserts_nothing(spark, small_dir):
+    run = new_run_dir(spark, "test-forced-load")
+    paths = (f"{run}/warehouse", f"{run}/import_ledger")
+    first = load_warehouse(spark, small_dir, *paths, table="submission").collect()
+    again = load_warehouse(spark, small_dir, *paths, table="submission").collect()
+    forced = load_warehouse(spark, small_dir, *paths, table="submission", force=True).collect()
+    assert [r["table_name"] for r in first + again + forced] == ["submission"] * 3
+    assert first[0]["rows_inserted"] > 0 and again[0]["rows_read"] == 0
+    assert forced[0]["rows_read"] >= first[0]["rows_read"] and not forced[0]["errors"]
