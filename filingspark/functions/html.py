@@ -80,6 +80,10 @@ class _Builder(HTMLParser):
     def handle_endtag(self, tag):
         self._close_through(tag)
 
+    def parse_marked_section(self, i, report=1):
+        # Browsers read ``<![...`` as a comment; the base class fails on unknown section names.
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data):
         if not self.stack:
             return
@@ -95,11 +99,8 @@ def parse_elements(html: str | None) -> tuple[list[Element], str | None]:
     """Elements of a page in document order, and the first ``<base href>`` if any."""
     b = _Builder()
     if html:
-        try:
-            b.feed(html)
-            b.close()
-        except Exception:  # lenient: keep whatever was parsed before the failure
-            pass
+        b.feed(html)
+        b.close()
     return b.elements, b.base_href
 
 

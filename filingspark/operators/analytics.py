@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingspark.functions.parsing import strip_text
-from filingspark.operators.holdings import USD, equity_only
+from filingspark.operators.holdings import USD, equity_condition, equity_only
+from filingspark.session import checkpointed
+
 
 def zero_usd() -> Column:
     return F.lit(0).cast(USD)
@@ -25,38 +27,33 @@ def previous_quarter_end(p: Column) -> Column:
     return F.date_sub(F.trunc(p, "quarter"), 1)
 
 
-def equity_positions(eff: DataFrame) -> DataFrame:
-    """Shares per ``(cik, cusip, periodofreport)`` over equity rows (0 when all null)."""
-    return equity_only(eff).groupBy("cik", "cusip", "periodofreport").agg(
-        F.coalesce(F.sum("sshprnamt"), F.lit(0).cast("bigint")).alias("shares")
-    )
-
-
 def position_changes(eff: DataFrame) -> DataFrame:
     """Quarter-over-quarter share change per manager and security.
 
     Only periods where the manager reported both the period and the quarter
-    before it are compared; a security held in either gives a row.
+    before it are compared; a security held in either gives a row. Holdings are
+    read once: everything below works on their stored sums per manager, security
+    and period, where every position counts for its own period and for the one after.
     """
-    reported = eff.select("cik", "periodofreport").distinct()
-    prior = reported.select("cik", F.col("periodofreport").alias("prev_period"))
+    equity = equity_condition()
+    positions = checkpointed(eff.filter(F.col("cik").isNotNull()).groupBy("cik", "cusip", "periodofreport").agg(
+        F.coalesce(F.sum(F.when(equity, F.col("sshprnamt"))), F.lit(0).cast("bigint")).alias("shares"),
+        F.count_if(equity).alias("equity_rows"),
+    ))
+    reported = positions.select("cik", "periodofreport").distinct()
     pairs = reported.withColumn("prev_period", previous_quarter_end(F.col("periodofreport"))).join(
-        prior, ["cik", "prev_period"]
-    )
-    pos = equity_positions(eff)
-    current = pos.join(pairs, ["cik", "periodofreport"])
-    before = pos.select(
-        "cik", "cusip", F.col("periodofreport").alias("prev_period"), F.col("shares").alias("prev_shares")
-    ).join(pairs, ["cik", "prev_period"])
-    both = current.drop("prev_period").join(
-        before.drop("prev_period"), ["cik", "cusip", "periodofreport"], "full_outer"
-    )
-    shares = F.coalesce(F.col("shares"), F.lit(0).cast("bigint"))
-    prev = F.coalesce(F.col("prev_shares"), F.lit(0).cast("bigint"))
-    return both.select(
-        "cik", "cusip", "periodofreport", shares.alias("shares"), prev.alias("prev_shares"),
-        (shares - prev).alias("change"),
-    )
+        reported.withColumnRenamed("periodofreport", "prev_period"), ["cik", "prev_period"])
+    compared = pairs.select("cik", "periodofreport", F.explode(F.array(
+        F.struct(F.col("periodofreport").alias("held_in"), F.lit(True).alias("current")),
+        F.struct(F.col("prev_period").alias("held_in"), F.lit(False).alias("current")),
+    )).alias("_side")).select("cik", "periodofreport", "_side.*")
+    held = positions.filter("equity_rows > 0").select("cik", "cusip", F.col("periodofreport").alias("held_in"), "shares")
+    none = F.lit(0).cast("bigint")
+    both = held.join(compared, ["cik", "held_in"]).groupBy("cik", "cusip", "periodofreport").agg(
+        F.sum(F.when(F.col("current"), F.col("shares")).otherwise(none)).alias("shares"),
+        F.sum(F.when(F.col("current"), none).otherwise(F.col("shares"))).alias("prev_shares"),
+    )
+    return both.withColumn("change", F.col("shares") - F.col("prev_shares"))
 
 
 def new_and_closed_positions(changes: DataFrame) -> DataFrame:

@@ -114,8 +114,11 @@ def amendment_chains(filings: DataFrame, covers: DataFrame) -> DataFrame:
     )
 
 
+def equity_condition() -> Column:
+    """A share position: ``SH`` (any case), no put or call, and a security id."""
+    return (F.upper(F.col("sshprnamttype")) == "SH") & F.col("putcall").isNull() & F.col("cusip").isNotNull()
+
+
 def equity_only(df: DataFrame) -> DataFrame:
-    """Share positions: ``SH`` (any case), no put or call, and a security id."""
-    return df.filter(
-        (F.upper(F.col("sshprnamttype")) == "SH") & F.col("putcall").isNull() & F.col("cusip").isNotNull()
-    )
+    """The share positions among ``df``."""
+    return df.filter(equity_condition())

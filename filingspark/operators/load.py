@@ -11,11 +11,11 @@ and inserts nothing, so no key is ever loaded twice.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +56,23 @@ def pending_archives(raw_tables: dict[str, DataFrame], ledger: DataFrame, force:
     return pairs.join(covered, ["archive", "table_name"], "left_anti")
 
 
+def in_archives(archives: list[str | None]) -> Column:
+    """Rows of the listed archives, where a null lists the rows without one."""
+    listed = F.col("archive").isin([a for a in archives if a is not None])
+    return listed | F.col("archive").isNull() if None in archives else listed
+
+
+def only_pending(raw_tables: dict[str, DataFrame], ledger: DataFrame, force: bool = False) -> dict[str, DataFrame]:
+    """The raw tables cut to their pending archives, by a filter that the file scan can use.
+
+    The pending archives are listed on the driver: one row per archive and table.
+    """
+    names: dict[str, list[str | None]] = {table: [] for table in raw_tables}
+    for pair in pending_archives(raw_tables, ledger, force).collect():
+        names[pair["table_name"]].append(pair["archive"])
+    return {table: raw.filter(in_archives(names[table])) for table, raw in raw_tables.items()}
+
+
 def mark_imported(ledger: DataFrame, pending: DataFrame, at: dt.datetime) -> DataFrame:
     """Ledger with one row per ``(archive, lower(table_name))``; a repeat import refreshes the time."""
     fresh = pending.select("archive", "table_name", F.lit(at).cast("timestamp").alias("imported_at"))
@@ -128,30 +145,45 @@ class TableLoad:
         return self.rows_read - self.null_keys - self.rows_inserted
 
 
-def load_table(spark: SparkSession, typed: DataFrame, table: str, covered: DataFrame,
-               warehouse_dir: str, rejects_dir: str) -> tuple[TableLoad, DataFrame]:
-    """Load one table's pending rows; returns its counts and its ledger pairs.
+@dataclass
+class LabelledRows:
+    """Pending rows of one table with their ``_role``, cached, and what was counted on the way."""
 
-    One keyed pass labels every pending row (winner, copy, conflicting duplicate,
-    null key) and is cached for the counts, the append of new keys and the
-    rejects; the inserted count is observed while the rows are written.
-    """
+    rows: DataFrame
+    stats: TableLoad
+    pairs: DataFrame
+
+
+def label_pending(spark: SparkSession, typed: DataFrame, table: str, covered: DataFrame) -> LabelledRows:
+    """Label every pending row (winner, copy, conflicting duplicate, null key) in one keyed pass and cache it."""
     spec = lookup_table(table)
-    key = list(spec.key)
-    target = f"{warehouse_dir}/{spec.name}"
-    stats = TableLoad(spec.name)
     roles = delivery_roles(_pending_rows(typed, spec.name, covered), spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = roles.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("_role") == "null_key").alias("null_keys"),
-            F.count_distinct("archive").alias("archives"),
             F.collect_set("archive").alias("names"),
         ).first()
-        stats.rows_read, stats.null_keys, stats.archives = counts["rows"], counts["null_keys"], counts["archives"]
-        pairs = spark.createDataFrame([(a, spec.name) for a in counts["names"]], "archive string, table_name string")
+    except Exception:
+        roles.unpersist()
+        raise
+    names = counts["names"]
+    pairs = spark.createDataFrame([(a, spec.name) for a in names], "archive string, table_name string")
+    return LabelledRows(roles, TableLoad(spec.name, len(names), counts["rows"], counts["null_keys"]), pairs)
+
+
+def write_labelled(spark: SparkSession, labelled: LabelledRows, warehouse_dir: str, rejects_dir: str) -> None:
+    """Append the winners whose keys the warehouse lacks, keep conflicting rows as rejects, release the cache.
+
+    The inserted count is observed while the rows are written.
+    """
+    stats, roles = labelled.stats, labelled.rows
+    spec = lookup_table(stats.table_name)
+    key = list(spec.key)
+    target = f"{warehouse_dir}/{spec.name}"
+    try:
         if stats.rows_read == 0:
-            return stats, pairs
+            return
         existing = spark.read.schema(spec.schema).parquet(target) if path_exists(spark, target) else None
         winners = roles.filter(F.col("_role") == "winner").drop("_role")
         conflicts = roles.filter(F.col("_role").isin("null_key", "duplicate_key")).withColumnRenamed("_role", "reason")
@@ -171,11 +203,18 @@ def load_table(spark: SparkSession, typed: DataFrame, table: str, covered: DataF
         inserted = Observation(f"inserted_{spec.name}")
         write_partitioned(fresh, target, mode="append", observation=inserted)
         stats.rows_inserted = inserted.get["n"]
-        return stats, pairs
     finally:
         roles.unpersist()
 
 
+def load_table(spark: SparkSession, typed: DataFrame, table: str, covered: DataFrame,
+               warehouse_dir: str, rejects_dir: str) -> tuple[TableLoad, DataFrame]:
+    """Load one table's pending rows; returns its counts and its ledger pairs."""
+    labelled = label_pending(spark, typed, table, covered)
+    write_labelled(spark, labelled, warehouse_dir, rejects_dir)
+    return labelled.stats, labelled.pairs
+
+
 def load_tables(spark: SparkSession, typed_tables: dict[str, DataFrame], ledger: DataFrame,
                 warehouse_dir: str, ledger_path: str, at: dt.datetime,
                 table: str | None = None, force: bool = False) -> list[TableLoad]:
@@ -188,25 +227,27 @@ def load_tables(spark: SparkSession, typed_tables: dict[str, DataFrame], ledger:
     """
     covered = checkpointed(covered_pairs(ledger).filter(F.lit(not force)))
     wanted = [n for n in LOAD_ORDER if n in typed_tables and (not table or table.lower() == n)]
+    if not wanted:
+        return []
 
-    def run(name: str):
+    def write(name: str, labelling: Future) -> tuple[TableLoad, DataFrame | None]:
         try:
-            return load_table(spark, typed_tables[name], name, covered, warehouse_dir, f"{warehouse_dir}/_rejects")
+            labelled = labelling.result()
+            write_labelled(spark, labelled, warehouse_dir, f"{warehouse_dir}/_rejects")
+            return labelled.stats, labelled.pairs
         except Exception as exc:  # a failed table is recorded; the rest continue
             return TableLoad(name, errors=[f"{name}: {type(exc).__name__}: {exc}"]), None
 
-    # Parent first and holdings last; the tables in between do not depend on each
-    # other, so their (small) jobs run concurrently on the same executors.
+    # Labelling changes nothing, so all tables are labelled side by side. Writes keep
+    # the order: the parent, then the tables that do not depend on each other, then holdings.
     stages = [[n for n in wanted if n == LOAD_ORDER[0]],
               [n for n in wanted if n not in (LOAD_ORDER[0], LOAD_ORDER[-1])],
               [n for n in wanted if n == LOAD_ORDER[-1]]]
     outcome = {}
-    for stage in stages:
-        if len(stage) > 1:
-            with ThreadPoolExecutor(max_workers=len(stage)) as pool:
-                outcome.update(zip(stage, pool.map(run, stage)))
-        elif stage:
-            outcome[stage[0]] = run(stage[0])
+    with ThreadPoolExecutor(len(wanted)) as labellers, ThreadPoolExecutor(len(wanted)) as writers:
+        labelling = {n: labellers.submit(label_pending, spark, typed_tables[n], n, covered) for n in wanted}
+        for stage in stages:
+            outcome.update(zip(stage, writers.map(write, stage, [labelling[n] for n in stage])))
     results = [outcome[n][0] for n in wanted]
     loaded_pairs = [outcome[n][1] for n in wanted if outcome[n][1] is not None]
     if loaded_pairs:
@@ -249,20 +290,25 @@ def delete_filings(spark: SparkSession, warehouse_dir: str, accessions: DataFram
         affected = [r["archive"] for r in hit]
         if affected:
             kept = (
-                current.filter(F.col("archive").isin(affected))
+                current.filter(in_archives(affected))
                 .join(listed, "accession_number", "left_anti")
             )
-            kept = checkpointed(kept)
-            survivors = {r["archive"] for r in kept.select("archive").distinct().collect()}
-            (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("archive").parquet(path))
-            _remove_partitions(spark, path, [a for a in affected if a not in survivors])
+            replace_archives(spark, path, kept, affected)
         remaining = spark.read.schema(spec.schema).parquet(path).count()
         out.append((name, removed, remaining))
     return spark.createDataFrame(out, "table_name string, removed bigint, remaining bigint")
 
 
-def _remove_partitions(spark: SparkSession, table_path: str, archives: list[str]) -> None:
+def replace_archives(spark: SparkSession, table_path: str, rows: DataFrame, archives: list[str | None]) -> None:
+    """Make ``rows`` the whole content of the listed archives; ``rows`` may be read from the table itself."""
+    rows = checkpointed(rows)
+    filled = {r["archive"] for r in rows.select("archive").distinct().collect()}
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("archive").parquet(table_path))
+    _remove_partitions(spark, table_path, [a for a in archives if a not in filled])
+
+
+def _remove_partitions(spark: SparkSession, table_path: str, archives: list[str | None]) -> None:
     """Drop ``archive=`` partitions whose rows were all deleted (the partition is the table's own)."""
     if not archives:
         return
@@ -272,7 +318,8 @@ def _remove_partitions(spark: SparkSession, table_path: str, archives: list[str]
     fs = path_cls(table_path).getFileSystem(conf)
     escape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
     for archive in archives:
-        part = path_cls(f"{table_path}/archive={escape(archive)}")
+        name = "__HIVE_DEFAULT_PARTITION__" if archive is None else escape(archive)
+        part = path_cls(f"{table_path}/archive={name}")
         if fs.exists(part):
             fs.delete(part, True)
 
@@ -295,5 +342,5 @@ def truncate_table(spark: SparkSession, warehouse_dir: str, table: str) -> None:
 __all__ = [
     "CHILD_TABLES", "LEDGER_SCHEMA", "TableLoad", "clear_imported", "covered_pairs", "delete_filings",
     "delivered_pairs", "insert_ignore", "list_imported", "load_report", "load_table", "load_tables", "mark_imported",
-    "pending_archives", "truncate_table",
+    "only_pending", "pending_archives", "truncate_table",
 ]

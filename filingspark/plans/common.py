@@ -16,15 +16,18 @@ def typed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return normalize_table(read_raw(spark, data_dir, name), lookup_table(name))
 
 
-def warehouse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Warehouse form (one row per key, first delivery wins) of one filing table.
+def typed_by_accession(raw: DataFrame, name: str) -> DataFrame:
+    """Normalized rows, hash-partitioned by their stripped accession number *before* they are parsed.
 
-    Raw rows are hash-partitioned by their stripped accession number *before*
-    normalization: the key de-duplication needs that shuffle anyway, and doing
-    it first spreads the parsing over every task whatever the input file layout.
+    Key de-duplication needs that shuffle anyway, and doing it first spreads the
+    parsing over every task whatever the input file layout.
     """
-    spec = lookup_table(name)
-    return warehouse_form(normalize_table(by_accession(read_raw(spark, data_dir, name)), spec), spec)
+    return normalize_table(by_accession(raw), lookup_table(name))
+
+
+def warehouse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Warehouse form (one row per key, first delivery wins) of one filing table."""
+    return warehouse_form(typed_by_accession(read_raw(spark, data_dir, name), name), name)
 
 
 def effective(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingspark.operators import load as L
-from filingspark.plans.common import typed, warehouse
-from filingspark.schemas import LOAD_ORDER
+from filingspark.plans.common import typed_by_accession, warehouse
+from filingspark.schemas import LOAD_ORDER, table as lookup_table
 from filingspark.session import new_run_dir
 from filingspark.sources.tables import read_raw, read_table, write_partitioned
 
@@ -71,7 +71,12 @@ def load_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None
         ledger = spark.read.schema(L.LEDGER_SCHEMA).parquet(ledger_path)
     else:
         ledger = _ledger(spark, data_dir)
-    typed_tables = {name: typed(spark, data_dir, name) for name in LOAD_ORDER}
+    raw_tables = _raw_tables(spark, data_dir)
+    if table:
+        name = lookup_table(table).name
+        raw_tables = {name: raw_tables[name]}
+    pending = L.only_pending(raw_tables, ledger, force)
+    typed_tables = {name: typed_by_accession(raw, name) for name, raw in pending.items()}
     results = L.load_tables(spark, typed_tables, ledger, warehouse_dir, ledger_path, at, table, force)
     return L.load_report(spark, results)
 

@@ -5,6 +5,7 @@ import itertools
 
 from pyspark.sql import functions as F
 
+from filingspark.operators.analytics import position_changes
 from filingspark.operators.graph import connected_components
 from filingspark.operators.holdings import equity_only
 from filingspark.operators.ordering import row_positions
@@ -102,3 +103,20 @@ def test_connected_components_long_chain(spark):
     edges = [(i, i - 1) for i in range(1000, 1, -1)] + [(5000, 5001)]
     got = {r["vertex"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()}
     assert all(got[v] == 1 for v in range(1, 1001)) and got[5000] == got[5001] == 5000
+
+
+def test_position_changes_read_holdings_once(spark, small_dir):
+    changes = job("position_changes")(spark, small_dir)
+    assert "FileScan" not in changes._jdf.queryExecution().executedPlan().toString()
+
+
+def test_position_changes_compare_reported_quarters_only(spark):
+    # Made-up positions: q1 and q2 follow each other, the report for q4 has no quarter before it.
+    q1, q2, q4 = dt.date(2020, 3, 31), dt.date(2020, 6, 30), dt.date(2020, 12, 31)
+    eff = spark.createDataFrame(
+        [(1, "X", q1, 5, "SH", None), (1, "Y", q1, 7, "sh", None), (1, "X", q2, 8, "SH", None), (1, "X", q2, 1, "SH", None),
+         (1, "Z", q2, 9, "SH", "Put"), (1, "X", q4, 3, "SH", None), (None, "X", q2, 4, "SH", None),
+         (2, "X", q1, 2, "SH", None), (2, None, q2, 6, "PRN", None)],
+        "cik bigint, cusip string, periodofreport date, sshprnamt bigint, sshprnamttype string, putcall string")
+    got = {tuple(r) for r in position_changes(eff).collect()}
+    assert got == {(1, "X", q2, 9, 5, 4), (1, "Y", q2, 0, 7, -7), (2, "X", q2, 0, 2, -2)}

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from filingspark.functions.html import parse_elements
 from filingspark.operators import links as Lk
 
 # Made-up page: relative, absolute and base-resolved links, a query string, a
@@ -89,3 +90,9 @@ def test_download_rule_and_text_strategy_read_own_text(spark):
         "spec_id long, click_strategies array<struct<type: string, value: string, description: string, click_all: boolean>>")
     found = [(r["selector_idx"], r["tag"]) for r in Lk.match_elements(specs, page).orderBy("selector_idx", "ordinal").collect()]
     assert found == [(0, "p"), (1, "p"), (1, "script")]
+
+
+def test_unknown_marked_sections_do_not_end_the_page():
+    # Made-up broken markup before a link.
+    elements, _ = parse_elements('<p>a<![foo[ x ]]><a href="x.zip">b</a><![ 1><b>c</b>')
+    assert [e.tag for e in elements] == ["p", "a", "b"]
