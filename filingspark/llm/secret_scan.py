@@ -34,8 +34,18 @@ BASE_PATTERNS = (
     Pattern("access", r"AKIA[A-Z0-9]+", 20),
     Pattern("hex", r"[0-9a-f]+", 24),
 )
+# What may stand between the lines of a key: white space, also escaped, and marks of quoting, comments and changes.
+_BREAK = r"""(?:[\s"'>#*|,;+/-]|\\[nrt])"""
+# A whole key, or its header with the key lines that follow if the END line is missing. Possessive
+# repeats keep long keys off the stack.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----))*+-{5,}END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}*+[A-Z][A-Za-z-]*+: [^\n\\]*+)*+"
+    rf"(?:(?:{_BREAK}++[A-Za-z0-9+/=]{{16,}}+)++(?:\x20++[A-Za-z0-9+/]++=*+(?![^\s\"'\\]))?+)?+"
+    rf"(?:(?:[\r\n]|\\[nr])++{_BREAK}*+[A-Za-z0-9+/]++=*+(?=[\x20\t\"',;+]*+(?:[\r\n\\]|\Z)))?+)")
 MORE_PATTERNS = (
-    Pattern("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Pattern("private_key", _PRIVATE_KEY),
     Pattern("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Pattern("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Pattern("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
