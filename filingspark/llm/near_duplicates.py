@@ -8,13 +8,13 @@ classes. The steps:
    keys of its signature (:mod:`filingspark.llm.bag_minhash`).
 2. Documents with equal digests are copies and collapse into one representative,
    pre-aggregated before the shuffle, so a text copied a billion times costs one row.
-3. Representatives that share a band key meet in a bucket. A bucket does not emit
-   its pairs: each member is compared with a few centres of the bucket, the
-   member found in the fullest buckets and members drawn by hash, so rows grow
-   with the bucket's size and not with its square. A band of twice the rows gives
-   finer buckets of closer neighbours with centres of their own.
-4. Each compared pair is verified on the whole texts by multiset overlap, and
-   connected components of the verified links are the classes.
+3. Representatives that share a band key meet in a bucket. Small buckets emit their
+   pairs, whose whole texts are compared by multiset overlap.
+4. A larger bucket, as a family of texts from one template makes, is cut into parts,
+   and every two parts are compared in one group: a matrix product gives the overlap
+   of all their texts at once. A group returns each text's number of links and one
+   text it is connected with, so rows do not grow with the number of pairs.
+5. Connected components of the links are the classes.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from filingspark.llm.bag_minhash import band_keys, shingle_counts, signatures
 from filingspark.llm.tables import stored
-from filingspark.llm.words import split_words, text_blocks
+from filingspark.llm.words import mix, split_words, text_blocks
 from filingspark.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -37,6 +37,12 @@ THRESHOLD = 0.8
 # 24 bands of 4 components miss a pair of similarity 0.8 once in 300,000 times.
 BANDS = 24
 BAND_ROWS = 4
+# Buckets of up to so many members emit their pairs.
+PAIRED_MEMBERS = 4
+# Members and characters in a part of a larger bucket, and shared shingles multiplied at a time.
+PART_MEMBERS = 256
+PART_CHARS = 1 << 22
+PRODUCT_SHINGLES = 4096
 
 
 def document_keys(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -68,21 +74,97 @@ def document_keys(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFr
     return docs.mapInArrow(keys, "id long, digest binary, keys array<long>")
 
 
-def candidate_pairs(representatives: DataFrame) -> DataFrame:
-    """Distinct ``(centre, member)`` pairs to verify, from ``representatives(id, keys)``."""
-    rows = representatives.select("id", F.explode("keys").alias("key"))
+def shared_bands(representatives: DataFrame) -> DataFrame:
+    """``(key, id, band, n)``: the buckets of ``n`` members, two or more, of ``representatives(id, keys)``."""
+    rows = representatives.select("id", F.posexplode("keys").alias("band", "key"))
     shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = stored(rows.join(shared, "key"), "shared-bands")
-    weight = members.groupBy("id").agg(F.sum("n").alias("weight"))
-    members = members.join(weight, "id")
-    first = F.min(F.struct(-F.col("weight"), "id"))["id"]
-    drawn = [F.min(F.struct(F.xxhash64("id", "key", F.lit(seed)), "id"))["id"] for seed in (1, 2)]
-    centres = members.groupBy("key").agg(F.array_distinct(F.array(first, *drawn)).alias("centres"))
-    return (members.join(centres, "key")
-            .select(F.explode("centres").alias("centre"), F.col("id").alias("member"))
-            .filter("centre != member")
-            .select(F.least("centre", "member").alias("a"), F.greatest("centre", "member").alias("b"))
-            .distinct())
+    return stored(rows.join(shared, "key"), "shared-bands")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of the small buckets among ``members(key, id, n)``."""
+    buckets = members.filter(F.col("n") <= PAIRED_MEMBERS).groupBy("key").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    pairs = F.flatten(F.transform("ids", lambda a: F.transform(
+        F.filter("ids", lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    return buckets.select(F.explode(pairs).alias("pair")).select("pair.*").distinct()
+
+
+def overlaps(texts: pa.ChunkedArray, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """Weighted Jaccard similarity of the shingles of every two texts."""
+    owners, elements, done = [], [], 0
+    for block in text_blocks(pa.table({"text": texts}).to_batches(), "text"):
+        words = split_words(block.column("text"))
+        owner, shingles, counts = shingle_counts(words.hashes, words.bounds, shingle_words)
+        # The n-th occurrence of a shingle is an element of its own, so multisets become sets.
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        elements.append(mix(np.repeat(shingles, counts) + nth.astype(np.uint64)))
+        owners.append(np.repeat(owner, counts) + done)
+        done += block.num_rows
+    owner = np.concatenate(owners)
+    sizes = np.bincount(owner, minlength=done)
+    _, column, held = np.unique(np.concatenate(elements), return_inverse=True, return_counts=True)
+    shared = held[column] > 1
+    owner, column = owner[shared], (np.cumsum(held > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((done, done), np.float64)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, PRODUCT_SHINGLES):
+        a, b = np.searchsorted(column, (first, first + PRODUCT_SHINGLES))
+        holds = np.zeros((done, PRODUCT_SHINGLES), np.float32)
+        holds[owner[a:b], column[a:b] - first] = 1
+        common += holds @ holds.T
+    return common / np.maximum(sizes[:, None] + sizes[None, :] - common, 1)
+
+
+def family_links(members: DataFrame, representatives: DataFrame, docs: DataFrame,
+                 threshold: float = THRESHOLD) -> DataFrame:
+    """``(id, to, n_links)`` from all pairs of the larger buckets among ``members(key, id, band, n)``.
+
+    ``to`` is connected with ``id`` by links. Each link counts in one group only,
+    and not at all if a small bucket holds it too.
+    """
+    large = members.filter(F.col("n") > PAIRED_MEMBERS)
+    bands = large.groupBy("id").agg(F.collect_set("band").alias("large"))
+    texts = docs.join(bands.select("id"), "id", "left_semi").select("id", "text", F.length("text").alias("chars"))
+    sizes = large.join(texts.select("id", "chars"), "id").groupBy("key").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / PART_MEMBERS, F.sum("chars") / PART_CHARS)).cast("int").alias("parts"))
+    rows = (large.select("key", "id", "band").join(sizes, "key")
+            .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+            .join(representatives.join(bands, "id").select("id", "keys", "large"), "id").join(texts.select("id", "text"), "id")
+            .select("key", "low", "high", "part", "band", "id", "keys", "large", "text"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, part = group["id"].to_numpy(), group["part"].to_numpy()
+        band, across = group["band"][0].as_py(), group["low"][0].as_py() != group["high"][0].as_py()
+        keys = np.array(group["keys"].to_pylist(), np.int64)
+        linked = np.triu(overlaps(group["text"]) >= threshold, 1)
+        if across:
+            linked &= part[:, None] != part[None, :]
+        i, j = np.nonzero(linked)
+        large_bands = [set(bands) for bands in group["large"].to_pylist()]
+        is_large = np.array([[b in own for b in range(keys.shape[1])] for own in large_bands])
+        own = ids[i] != ids[j]
+        for b in range(keys.shape[1]):
+            # Left to an earlier band's bucket, or to a small one.
+            if b != band:
+                own &= (keys[i, b] != keys[j, b]) | (is_large[i, b] & (b > band))
+        i, j = i[own], j[own]
+        root = np.arange(len(ids))
+        while True:
+            lowest = root.copy()
+            np.minimum.at(lowest, i, root[j])
+            np.minimum.at(lowest, j, root[i])
+            lowest = lowest[lowest]
+            if (lowest == root).all():
+                break
+            root = lowest
+        n_links = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
+        kept = n_links > 0
+        return pa.table({"id": ids[kept], "to": ids[root[kept]], "n_links": n_links[kept]})
+
+    return rows.groupBy("key", "low", "high").applyInArrow(compare, "id long, to long, n_links long")
 
 
 def verified_links(pairs: DataFrame, docs: DataFrame, threshold: float = THRESHOLD,
@@ -155,11 +237,13 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     representatives = stored(
         keys.join(copies.select(F.col("representative").alias("id")).distinct(), "id", "left_semi")
         .filter("size(keys) > 0"), "representatives")
-    pairs = candidate_pairs(representatives.select("id", "keys"))
-    links = stored(verified_links(pairs, source, threshold), "links")
-    classes = link_classes(links).withColumnRenamed("id", "representative")
-    ends = links.select(F.col("a").alias("representative")).union(links.select("b"))
-    n_links = ends.groupBy("representative").agg(F.count(F.lit(1)).alias("n_links"))
+    members = shared_bands(representatives.select("id", "keys"))
+    links = stored(verified_links(candidate_pairs(members), source, threshold), "links")
+    families = stored(family_links(members, representatives.select("id", "keys"), source, threshold), "family-links")
+    connected = links.select("a", "b").union(families.filter("id != to").select("id", "to"))
+    classes = link_classes(connected).withColumnRenamed("id", "representative")
+    ends = links.select("a", F.lit(1).alias("n")).union(links.select("b", F.lit(1))).union(families.select("id", "n_links"))
+    n_links = ends.groupBy(F.col("a").alias("representative")).agg(F.sum("n").alias("n_links"))
     found = copies.join(classes.join(n_links, "representative"), "representative", "left").select(
         "digest", F.coalesce("component", "representative").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))

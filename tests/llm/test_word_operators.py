@@ -15,6 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from filingspark.llm.bag_minhash import shingle_counts, signatures
+from filingspark.llm import near_duplicates
 from filingspark.llm.decontaminate import benchmark_hits, without_benchmark_passages
 from filingspark.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from filingspark.llm.packing import hilbert_index, pack_documents
@@ -78,6 +79,28 @@ def test_near_duplicates(spark):
     assert near_duplicate_classes(frame(spark, [])).count() == 0
 
 
+def test_near_duplicates_in_a_family_of_one_template(spark, monkeypatch):
+    # Small parts, so that buckets are compared in several groups.
+    monkeypatch.setattr(near_duplicates, "PART_MEMBERS", 30, raising=False)
+    # Any two texts share the template, about 0.7 of their shingles; each third text has a near copy,
+    # and a group of texts are all near copies of each other.
+    template, texts = prose(10, 330), []
+    for i in range(150):
+        own = template + prose(1000 + i, 70)
+        texts.append((2 * i, " ".join(own)))
+        if i % 3 == 0:
+            texts.append((2 * i + 1, " ".join(own[:-10] + prose(5000 + i, 10))))
+    texts += [(5000 + i, " ".join(prose(11, 400) + [f"last{i}"])) for i in range(100)]
+    shingles = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, t in texts for w in [t.split()]}
+    expected = {}
+    for i, own in shingles.items():
+        near = [j for j, other in shingles.items() if j != i and len(own & other) >= 0.8 * len(own | other)]
+        expected[i] = (min([i, *near]), len(near))
+    assert sum(n for _, n in expected.values()) == 100 + 100 * 99
+    found = near_duplicate_classes(frame(spark, texts)).collect()
+    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in found} == expected
+
+
 @pytest.mark.parametrize("block_words", [2_000_000, 5])
 def test_benchmark_passages(spark, block_words):
     item, short = prose(5, 30), ["tiny", "item"]
