@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingspark.llm.tables import stored
 from filingspark.llm.words import run_hashes, run_starts, split_words, text_blocks
 
 WINDOW = 10
@@ -110,13 +111,14 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     ``n_hit`` counts the words inside any occurrence of an item window,
     ``items`` lists the ids of items with occurring windows, sorted as strings,
     and ``spans`` the hit word ranges ``(start, end)``, end exclusive. Null texts
-    have no words; items without an id or without words are left out. With
-    several benchmark blocks, rows that repeat an id are merged into one.
+    have no words; items without an id or without words are left out. Rows
+    that repeat an id or have none are searched each.
     """
     spark = docs.sparkSession
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
+                         F.monotonically_increasing_id().alias("row"))
     id_type = source.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, n_words long, items array<string>, spans array<struct<start: long, end: long>>"
+    schema = f"row long, id {id_type}, n_words long, items array<string>, spans array<struct<start: long, end: long>>"
     listed = items.select(F.col(item_id_column).cast("string").alias("item"),
                           F.col(item_text_column).alias("text")).filter("item IS NOT NULL AND text IS NOT NULL")
 
@@ -139,24 +141,24 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
                     own = np.flatnonzero(edges).tolist()
                     spans[row] = [{"start": a, "end": b} for a, b in zip(own[::2], own[1::2])]
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("id"), pa.array(np.diff(words.bounds)),
+                    [block.column("row"), block.column("id"), pa.array(np.diff(words.bounds)),
                      pa.array([sorted(found.get(row, ())) for row in range(block.num_rows)], pa.list_(pa.string())),
                      pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-                    names=["id", "n_words", "items", "spans"])
+                    names=["row", "id", "n_words", "items", "spans"])
         return run
 
-    parts = []
-    for names, texts in _item_blocks(listed, block_words):
-        shared = spark.sparkContext.broadcast((names, index_items(pa.array(texts, pa.string()))))
-        parts.append(source.mapInArrow(search(shared), schema))
-    if not parts:
-        shared = spark.sparkContext.broadcast(([], []))
-        parts.append(source.mapInArrow(search(shared), schema))
+    blocks = [spark.sparkContext.broadcast((names, index_items(pa.array(texts, pa.string()))))
+              for names, texts in _item_blocks(listed, block_words)]
+    if len(blocks) > 1:
+        # Written first, so that every block sees the same row numbers.
+        source = stored(source, "numbered-documents")
+    parts = [source.mapInArrow(search(block), schema) for block in blocks or [spark.sparkContext.broadcast(([], []))]]
     found = parts[0]
     if len(parts) > 1:
         for part in parts[1:]:
             found = found.unionByName(part)
-        found = found.groupBy("id").agg(
+        found = found.groupBy("row").agg(
+            F.first("id").alias("id"),
             F.max("n_words").alias("n_words"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
             _merged(F.flatten(F.collect_list("spans"))).alias("spans"))

@@ -117,6 +117,15 @@ def test_benchmark_passages(spark, block_words):
     assert benchmark_hits(frame(spark, texts), items.limit(0)).filter("n_hit > 0").count() == 0
 
 
+@pytest.mark.parametrize("block_words", [2_000_000, 5])
+def test_benchmark_passages_keep_every_row(spark, block_words):
+    first, second = " ".join(prose(5, 30)), " ".join(prose(6, 30))
+    items = spark.createDataFrame([("a", first), ("b", second)], "item_id string, text string")
+    texts = [(1, first), (1, second), (1, "other"), (None, second), (None, "other")]
+    hits = benchmark_hits(frame(spark, texts), items, block_words=block_words).collect()
+    assert sorted((r["doc_id"] or 0, r["items"]) for r in hits) == [(0, []), (0, ["b"]), (1, []), (1, ["a"]), (1, ["b"])]
+
+
 def test_toxicity_is_learned_from_documents_and_found_in_sentences(spark):
     rng = random.Random(9)
     texts, labels = [], []
