@@ -1,7 +1,8 @@
 """Main text of web pages with the help of site style trees.
 
 Pages of one host are merged into a style tree: a node is a chain of structural
-elements with their classes, and collects what the pages show at it. Two signals
+elements with their classes, and collects what the pages show at it; copies of a
+page count once. Two signals
 tell content from furniture. Presentation: elements and class names that mark
 menus, footers, adverts and the like. Content: the entropy of a node's text over
 the host's pages; a branch that shows nearly the same text on every page has no
@@ -135,15 +136,17 @@ def site_furniture(pages: DataFrame) -> DataFrame:
                 shown: dict[str, list[str]] = {}
                 for b in text_blocks_of(page):
                     shown.setdefault(b.node, []).append(b.text)
-                rows += [(host, node, hashlib.blake2b("\n".join(texts).encode(), digest_size=8).digest())
-                         for node, texts in shown.items()]
-            host, node, content = zip(*rows) if rows else ((), (), ())
+                digests = {node: hashlib.blake2b("\n".join(texts).encode(), digest_size=8).digest()
+                           for node, texts in shown.items()}
+                whole = hashlib.blake2b(repr(digests).encode(), digest_size=16).digest()
+                rows += [(host, node, content, whole) for node, content in digests.items()]
+            host, node, content, whole = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(host, pa.string()), pa.array(node, pa.string()), pa.array(content, pa.binary())],
-                names=["host", "node", "content"])
+                [pa.array(host, pa.string()), pa.array(node, pa.string()), pa.array(content, pa.binary()),
+                 pa.array(whole, pa.binary())], names=["host", "node", "content", "page"])
 
-    shown = pages.mapInArrow(nodes, "host string, node string, content binary")
-    counts = shown.groupBy("host", "node", "content").agg(F.count(F.lit(1)).alias("n"))
+    shown = pages.mapInArrow(nodes, "host string, node string, content binary, page binary")
+    counts = shown.groupBy("host", "node", "content").agg(F.count_distinct("page").alias("n"))
     entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
     tree = counts.groupBy("host", "node").agg(F.sum("n").alias("pages"), entropy.alias("entropy"))
     tree = tree.filter(F.col("pages") >= MIN_PAGES).withColumn("importance", F.col("entropy") / F.log("pages"))
