@@ -33,9 +33,8 @@ VECTOR_SIZE = 256
 DIMENSIONS = 4
 BITS = 15
 
-# The splitting rule of the vocabulary, and its special tokens.
+# The splitting rule of the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL_TOKENS = {"<|endoftext|>"}
 
 _projection = np.random.default_rng(7).choice([-1.0, 1.0], (VECTOR_SIZE, DIMENSIONS))
 
@@ -79,17 +78,19 @@ def curve_keys(texts: pa.Array) -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a tokenizer file; strings of special tokens count as ordinary text."""
+    """The byte-level BPE of a tokenizer file, with the file's added tokens as special tokens."""
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    vocabulary = content["model"]["vocab"]
+    added = {token["content"]: token["id"] for token in content["added_tokens"]}
     # The file writes bytes as printable characters: those that are printable as
     # themselves, the others in order from U+0100 on.
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = (b for b in range(256) if b not in printable)
     byte_of = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items()
-             if token not in SPECIAL_TOKENS}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+             if token not in added}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 class _Sequences:
@@ -136,6 +137,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
 
     A document's tokens are its text's ids under the tokenizer file
     ``vocabulary`` and a closing id 0; a null or empty text has only that one.
+    An added token of the file that stands in a text is one id.
     Every token lies in exactly one piece. ``start`` counts the document's
     tokens before the piece and ``offset`` the sequence's. Each row of ``docs``
     is packed, also rows that repeat an id or have none.
@@ -150,7 +152,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
                 names=["id", "text", "key"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(vocabulary).encode_ordinary
+        encoding = load_encoding(vocabulary)
         sequences = _Sequences(sequence_tokens, TaskContext.get().partitionId() << 33)
 
         def table(rows: list[tuple], ids: pa.DataType) -> pa.RecordBatch:
@@ -164,7 +166,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
             kind = block.column("id").type
             pieces = []
             for doc_id, text in zip(block.column("id").to_pylist(), block.column("text").to_pylist()):
-                ids = np.array([*encode(text), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encoding.encode(text, allowed_special="all"), END_OF_DOCUMENT], "<u4")
                 pieces += sequences.add(doc_id, ids.tobytes())
             yield table(pieces, kind)
         if kind is not None:

@@ -155,11 +155,10 @@ def test_hilbert_neighbours_are_adjacent():
 
 def test_packing_keeps_every_token(spark):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [(1, " ".join(prose(1, 900))), (2, None), (3, ""), (4, "  odd \n\n spacing\t"), (5, "<|endoftext|>"), (5, "again"),
-             (None, "no id"), (6, "é" * 3000)]
+    texts = [(1, " ".join(prose(1, 900))), (2, None), (3, ""), (4, "  odd \n\n spacing\t"), (5, "<|endoftext|>"), (5, "again and again"),
+             (None, "no id"), (6, "é" * 3000), (7, "one  <|endoftext|> two<|endoftext|><|endoftext|")]
     pieces = pack_documents(frame(spark, texts), vocabulary).collect()
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     expected = Counter()
     for doc_id, text in texts:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
