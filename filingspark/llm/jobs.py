@@ -1,7 +1,8 @@
 """Jobs over the corpus tables of a data folder: ``job(spark, data_dir)`` returns one result table.
 
 ``documents`` (doc_id, text), ``pages`` (page_id, url, html), ``benchmark``
-(item_id, text) and ``labels`` (doc_id, toxic) are read as ``{name}.parquet``.
+(item_id, text), ``labels`` (doc_id, toxic) and ``embeddings`` (vec_id, embedding)
+are read as ``{name}.parquet``.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ from filingspark.llm.licenses import licence_notices
 from filingspark.llm.near_duplicates import near_duplicate_classes
 from filingspark.llm.packing import pack_documents
 from filingspark.llm.pii import BASE_KINDS, personal_data
+from filingspark.llm.ranked_search import ranked_documents
 from filingspark.llm.secret_scan import BASE_PATTERNS, secret_spans
+from filingspark.llm.sentence_pieces import decode_texts, encode_texts
 from filingspark.llm.toxicity import THRESHOLD, toxicity_scores
 from filingspark.llm.url_filter import url_verdicts
+from filingspark.llm.whitening import whitened_embeddings
 from filingspark.sources.tables import read_table
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -32,6 +36,11 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def default_pieces() -> str:
+    """The sentencepiece model file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
@@ -107,3 +116,21 @@ def licences_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document and the families they name."""
     found = licence_notices(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.array_distinct(F.transform("notices", lambda n: n["family"])).alias("families"), "notices")
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentencepiece ids of every document, counted and digested, and a digest of the text decoded from them."""
+    model = default_pieces()
+    decoded = decode_texts(encode_texts(read_table(spark, data_dir, "documents"), model), model)
+    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item's words."""
+    return ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitened_embeddings(read_table(spark, data_dir, "embeddings"))
