@@ -42,7 +42,7 @@ class Whitening(NamedTuple):
 
     def transform(self, x: np.ndarray) -> np.ndarray:
         """Whitened coordinates of integer vectors, shape ``(rows, components)``."""
-        whole, rest = np.divmod(self.sums, self.n)
+        whole, rest = self.sums // self.n, self.sums % self.n
         centred = (x - whole.astype(np.int64)).astype(np.float64) - (rest / self.n).astype(np.float64)
         return centred @ self.vectors / np.sqrt(self.values)
 
