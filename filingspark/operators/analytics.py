@@ -28,7 +28,12 @@ def previous_quarter_end(p: Column) -> Column:
 
 
 def position_changes(eff: DataFrame) -> DataFrame:
-    """Quarter-over-quarter share change per manager and security.
+    """Quarter-over-quarter share change per manager and security (see ``compared_positions``)."""
+    return compared_positions(eff).withColumn("change", F.col("shares") - F.col("prev_shares"))
+
+
+def compared_positions(eff: DataFrame, with_values: bool = False) -> DataFrame:
+    """Shares, and dollar values if asked for, of each position in a period and in the quarter before.
 
     Only periods where the manager reported both the period and the quarter
     before it are compared; a security held in either gives a row. Holdings are
@@ -36,8 +41,10 @@ def position_changes(eff: DataFrame) -> DataFrame:
     and period, where every position counts for its own period and for the one after.
     """
     equity = equity_condition()
+    measures = {"shares": ("sshprnamt", F.lit(0).cast("bigint"))} | ({"value_usd": ("value_usd", zero_usd())} if with_values else {})
     positions = checkpointed(eff.filter(F.col("cik").isNotNull()).groupBy("cik", "cusip", "periodofreport").agg(
-        F.coalesce(F.sum(F.when(equity, F.col("sshprnamt"))), F.lit(0).cast("bigint")).alias("shares"),
+        *[F.coalesce(F.sum(F.when(equity, F.col(source))), none).cast(eff.schema[source].dataType).alias(name)
+          for name, (source, none) in measures.items()],
         F.count_if(equity).alias("equity_rows"),
     ))
     reported = positions.select("cik", "periodofreport").distinct()
@@ -47,13 +54,11 @@ def position_changes(eff: DataFrame) -> DataFrame:
         F.struct(F.col("periodofreport").alias("held_in"), F.lit(True).alias("current")),
         F.struct(F.col("prev_period").alias("held_in"), F.lit(False).alias("current")),
     )).alias("_side")).select("cik", "periodofreport", "_side.*")
-    held = positions.filter("equity_rows > 0").select("cik", "cusip", F.col("periodofreport").alias("held_in"), "shares")
-    none = F.lit(0).cast("bigint")
-    both = held.join(compared, ["cik", "held_in"]).groupBy("cik", "cusip", "periodofreport").agg(
-        F.sum(F.when(F.col("current"), F.col("shares")).otherwise(none)).alias("shares"),
-        F.sum(F.when(F.col("current"), none).otherwise(F.col("shares"))).alias("prev_shares"),
-    )
-    return both.withColumn("change", F.col("shares") - F.col("prev_shares"))
+    held = positions.filter("equity_rows > 0").withColumnRenamed("periodofreport", "held_in").drop("equity_rows")
+    return held.join(compared, ["cik", "held_in"]).groupBy("cik", "cusip", "periodofreport").agg(*[
+        F.sum(F.when(F.col("current") == current, F.col(name)).otherwise(none)).cast(held.schema[name].dataType)
+        .alias(name if current else f"prev_{name}")
+        for name, (_, none) in measures.items() for current in (True, False)])
 
 
 def new_and_closed_positions(changes: DataFrame) -> DataFrame:

@@ -82,7 +82,12 @@ def effective_holdings(holdings: DataFrame, filings: DataFrame, covers: DataFram
     kept = chain_filings(filings, covers).filter("kept").select(
         "accession_number", "cik", "periodofreport", "filing_date"
     )
-    joined = holdings.join(kept, "accession_number")
+    return reported_holdings(holdings, kept, cutover)
+
+
+def reported_holdings(holdings: DataFrame, filings: DataFrame, cutover: dt.date = USD_CUTOVER, *more: str) -> DataFrame:
+    """Holdings of ``filings``, with cik, period, dollar value and the filings' columns ``more``."""
+    joined = holdings.join(filings, "accession_number")
     return joined.select(
         "accession_number",
         "infotable_sk",
@@ -95,6 +100,7 @@ def effective_holdings(holdings: DataFrame, filings: DataFrame, covers: DataFram
         "putcall",
         "value",
         in_usd(F.col("value"), F.col("filing_date"), cutover).alias("value_usd"),
+        *more,
     )
 
 

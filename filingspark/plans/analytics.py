@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingspark.operators import analytics as A
+from filingspark.operators import history, prices
 from filingspark.operators.graph import component_sizes, connected_components
 from filingspark.operators.overlap import portfolio_overlap as overlap
 from filingspark.plans.common import effective, warehouse
@@ -80,3 +81,19 @@ def co_filer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ownership_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.ownership_concentration(effective(spark, data_dir))
+
+
+def manager_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.manager_turnover(effective(spark, data_dir))
+
+
+def portfolio_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.portfolio_growth(effective(spark, data_dir))
+
+
+def holding_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.holding_spells(effective(spark, data_dir))
+
+
+def holdings_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.holdings_timeline(*[warehouse(spark, data_dir, t) for t in ("infotable", "submission", "coverpage")])

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingspark.operators import load as L
+from filingspark.operators import refresh as R
+from filingspark.operators.holdings import effective_holdings
+from filingspark.operators.warehouse import warehouse_form
 from filingspark.plans.common import typed_by_accession, warehouse
 from filingspark.schemas import LOAD_ORDER, table as lookup_table
 from filingspark.session import new_run_dir
+from filingspark.sources.portfolios import current_version, replace_portfolios
 from filingspark.sources.tables import read_raw, read_table, write_partitioned
 
 # Time stamped on ledger rows by the example runs.
@@ -81,6 +85,43 @@ def load_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return L.load_report(spark, results)
 
 
+def reload_warehouse(spark: SparkSession, data_dir: str, table: str | None = None, force: bool = True,
+                     at: dt.datetime = EXAMPLE_AT) -> DataFrame:
+    """Load ``table``, or all tables, again from every archive into a warehouse that one load has filled.
+
+    Loaded rows stay; keys that are still missing, as those of archives that the
+    ledger listed before the first load, gain their rows.
+    """
+    run = new_run_dir(spark, "reload-warehouse")
+    where = {"warehouse_dir": f"{run}/warehouse", "ledger_path": f"{run}/import_ledger", "at": at}
+    load_warehouse(spark, data_dir, **where)
+    return load_warehouse(spark, data_dir, **where, table=table, force=force)
+
+
+def refresh_effective_holdings(spark: SparkSession, data_dir: str, archive: str | None = None,
+                               table_dir: str | None = None) -> DataFrame:
+    """Bring the stored effective holdings up to date with ``archive``; returns the portfolios that it changed.
+
+    Without an archive the last one with a holdings report is taken. ``table_dir``
+    holds the table (see ``filingspark.sources.portfolios``); where it has none yet,
+    it is first filled from all other archives. Only portfolios that the archive can
+    change are written, and they change in one step, so a run that was stopped is
+    simply repeated.
+    """
+    raw = {name: read_raw(spark, data_dir, name) for name in R.TABLES}
+    archive = archive or R.latest_archive(raw["submission"])
+    table_dir = table_dir or f"{new_run_dir(spark, 'effective-holdings')}/table"
+    typed = {name: typed_by_accession(rows, name) for name, rows in raw.items()}
+    if current_version(spark, table_dir) is None:
+        earlier = {name: warehouse_form(rows.filter(~F.col("archive").eqNullSafe(F.lit(archive))), name)
+                   for name, rows in typed.items()}
+        held = effective_holdings(earlier["infotable"], earlier["submission"], earlier["coverpage"])
+        replace_portfolios(spark, table_dir, held.select("cik", "periodofreport").limit(0), held)
+    effect = R.archive_effect(typed, archive)
+    replace_portfolios(spark, table_dir, effect.portfolios, effect.after)
+    return R.changed_portfolios(effect)
+
+
 def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
     """Write the warehouse forms of all seven tables, partitioned by archive."""
     for name in LOAD_ORDER:

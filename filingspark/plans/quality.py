@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingspark.operators import matching, prices
 from filingspark.operators import quality as Qa
 from filingspark.operators.normalize import normalize_table
 from filingspark.operators.warehouse import by_accession, key_not_null
@@ -109,3 +110,13 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'run-report')}/report.json"
     report.coalesce(1).write.mode("overwrite").json(path)
     return spark.read.schema(report.schema).json(path)
+
+
+def value_unit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.value_unit_check(warehouse(spark, data_dir, "infotable"), warehouse(spark, data_dir, "submission"))
+
+
+def identify_other_managers(spark: SparkSession, data_dir: str) -> DataFrame:
+    named = {"othermanager": warehouse(spark, data_dir, "othermanager").withColumnRenamed("othermanager_sk", "key2"),
+             "othermanager2": warehouse(spark, data_dir, "othermanager2").withColumnRenamed("sequencenumber", "key2")}
+    return matching.identify_other_managers(named, warehouse(spark, data_dir, "submission"), warehouse(spark, data_dir, "coverpage"))
