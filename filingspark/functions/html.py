@@ -5,8 +5,8 @@ document order, lower-case tag, id, classes, href, the element's own text and it
 full visible text, and its ancestors. Unclosed tags are closed the way browsers
 close them in the common cases: a new ``a`` closes an open ``a``, a new ``li``
 closes an open ``li``, block starts close an open ``p``, and an end tag closes
-everything opened after its start tag. Script, style and head content is not
-visible text.
+everything opened after its start tag. Script, style and head content is no text. An
+element is visible unless the attributes of it or of one around it hide it.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 HIDDEN = frozenset("script style head title template noscript".split())
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 CLOSES_P = frozenset("p div ul ol li table h1 h2 h3 h4 h5 h6 pre blockquote section article form".split())
 
 
@@ -29,6 +30,7 @@ class Element:
     attrs: dict[str, str]
     parent: int | None
     hidden: bool
+    visible: bool
     own_text: list[str] = field(default_factory=list)
     text: list[str] = field(default_factory=list)
 
@@ -65,7 +67,9 @@ class _Builder(HTMLParser):
             values.setdefault(k, v or "")
         parent = self.stack[-1] if self.stack else None
         hidden = tag in HIDDEN or (parent is not None and self.elements[parent].hidden)
-        el = Element(len(self.elements), tag, values, parent, hidden)
+        visible = not (hidden or "hidden" in values or _NOT_SHOWN.search(values.get("style", ""))) and (
+            parent is None or self.elements[parent].visible)
+        el = Element(len(self.elements), tag, values, parent, hidden, visible)
         self.elements.append(el)
         if tag == "base" and self.base_href is None and "href" in values:
             self.base_href = values["href"]

@@ -198,7 +198,7 @@ def _match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         rows = zip(*(batch.column(n).to_pylist() for n in ("page_id", "html", "click_strategies")))
         for page_id, html, strategies in rows:
             elements, _ = parse_elements(html)
-            visible = [e for e in elements if not e.hidden]
+            visible = [e for e in elements if e.visible]
             for idx, strat in enumerate(strategies or []):
                 kind = (strat.get("type") or "").lower()
                 value = strat.get("value") or ""

@@ -11,6 +11,7 @@ and inserts nothing, so no key is ever loaded twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from filingspark.operators.warehouse import delivery_roles, key_not_null, warehouse_form
 from filingspark.schemas import CHILD_TABLES, LOAD_ORDER, TABLES, table as lookup_table
-from filingspark.sources.tables import write_partitioned
+from filingspark.sources.tables import matching_paths, write_partitioned
 from filingspark.session import checkpointed
 
 LEDGER_SCHEMA = T.StructType([
@@ -184,6 +185,7 @@ def write_labelled(spark: SparkSession, labelled: LabelledRows, warehouse_dir: s
     try:
         if stats.rows_read == 0:
             return
+        finish_replacements(spark, target)
         existing = spark.read.schema(spec.schema).parquet(target) if path_exists(spark, target) else None
         winners = roles.filter(F.col("_role") == "winner").drop("_role")
         conflicts = roles.filter(F.col("_role").isin("null_key", "duplicate_key")).withColumnRenamed("_role", "reason")
@@ -272,9 +274,9 @@ def delete_filings(spark: SparkSession, warehouse_dir: str, accessions: DataFram
                    cascade: bool = True) -> DataFrame:
     """Remove filings (and, with ``cascade``, their rows in all six child tables).
 
-    Only archive partitions holding a listed filing are rewritten, with dynamic
-    partition overwrite from a checkpointed copy of their surviving rows; a
-    partition left with no rows is removed. Returns ``(table_name, removed,
+    Only archive partitions holding a listed filing are rewritten, from a stored
+    copy of their surviving rows (see :func:`replace_archives`); a partition left
+    with no rows is removed. Returns ``(table_name, removed,
     remaining)`` per table; a repeated call removes nothing.
     """
     listed = accessions.select(F.trim("accession_number").alias("accession_number")).distinct()
@@ -282,6 +284,7 @@ def delete_filings(spark: SparkSession, warehouse_dir: str, accessions: DataFram
     for name in (LOAD_ORDER if cascade else ("submission",)):
         spec = TABLES[name]
         path = f"{warehouse_dir}/{name}"
+        finish_replacements(spark, path)
         current = spark.read.schema(spec.schema).parquet(path)
         hit = current.join(listed, "accession_number", "left_semi").groupBy("archive").agg(
             F.count(F.lit(1)).alias("n")
@@ -300,12 +303,41 @@ def delete_filings(spark: SparkSession, warehouse_dir: str, accessions: DataFram
 
 
 def replace_archives(spark: SparkSession, table_path: str, rows: DataFrame, archives: list[str | None]) -> None:
-    """Make ``rows`` the whole content of the listed archives; ``rows`` may be read from the table itself."""
-    rows = checkpointed(rows)
-    filled = {r["archive"] for r in rows.select("archive").distinct().collect()}
+    """Make ``rows`` the whole content of the listed archives; ``rows`` may be read from the table itself.
+
+    The rows are first written beside the table, and only then are its partitions
+    overwritten. A run that stops in between is completed by
+    :func:`finish_replacements`, so no row is lost.
+    """
+    finish_replacements(spark, table_path)
+    note = f"{_notes(table_path)}/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{note}/rows")
+    # Written last: with this list the replacement is decided.
+    spark.createDataFrame([(a,) for a in archives], "archive string").write.parquet(f"{note}/archives")
+    _apply_replacement(spark, table_path, note)
+
+
+def finish_replacements(spark: SparkSession, table_path: str) -> None:
+    """Complete a replacement of archives that was decided but stopped; every change to a table starts with this."""
+    decided, done = ({path.removesuffix(f"/{part}/_SUCCESS") for path in
+                      matching_paths(spark, f"{_notes(table_path)}/*/{part}/_SUCCESS")} for part in ("archives", "done"))
+    for note in sorted(decided - done):
+        _apply_replacement(spark, table_path, note)
+
+
+def _notes(table_path: str) -> str:
+    folder, _, table = table_path.rstrip("/").rpartition("/")
+    return f"{folder}/_replacements/{table}"
+
+
+def _apply_replacement(spark: SparkSession, table_path: str, note: str) -> None:
+    rows = spark.read.parquet(f"{note}/rows")
+    archives = spark.read.parquet(f"{note}/archives")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("archive").parquet(table_path))
-    _remove_partitions(spark, table_path, [a for a in archives if a not in filled])
+    filled = {r["archive"] for r in rows.select("archive").distinct().collect()}
+    _remove_partitions(spark, table_path, [r["archive"] for r in archives.collect() if r["archive"] not in filled])
+    archives.write.parquet(f"{note}/done")
 
 
 def _remove_partitions(spark: SparkSession, table_path: str, archives: list[str | None]) -> None:
@@ -341,6 +373,6 @@ def truncate_table(spark: SparkSession, warehouse_dir: str, table: str) -> None:
 
 __all__ = [
     "CHILD_TABLES", "LEDGER_SCHEMA", "TableLoad", "clear_imported", "covered_pairs", "delete_filings",
-    "delivered_pairs", "insert_ignore", "list_imported", "load_report", "load_table", "load_tables", "mark_imported",
+    "delivered_pairs", "finish_replacements", "insert_ignore", "list_imported", "load_report", "load_table", "load_tables", "mark_imported",
     "only_pending", "pending_archives", "truncate_table",
 ]

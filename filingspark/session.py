@@ -70,3 +70,9 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme that Spark reads it by: a plain path lies on the default file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return str(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toString())

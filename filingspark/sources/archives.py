@@ -26,7 +26,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingspark.session import checkpointed
+from filingspark.session import checkpointed, qualified_path
 
 # Archive suffixes that are opened (case-sensitive), longest first.
 SUFFIXES = (".tar.gz", ".tgz", ".tar", ".zip")
@@ -176,7 +176,7 @@ def expand_archives(archives: DataFrame, out_dir: str, extensions: list[str] | N
     same_stem = Window.partitionBy(stem).orderBy("archive", F.xxhash64("content"))
     work = archives.select("archive", "content", F.row_number().over(same_stem).alias("delivery"))
     listed = work.mapInArrow(
-        _unpack_batches(out_dir, exts, excl, layout),
+        _unpack_batches(qualified_path(archives.sparkSession, out_dir), exts, excl, layout),
         "archive string, member string, size bigint, path string, stored_path string, error string",
     )
     return checkpointed(listed)

@@ -98,9 +98,12 @@ def read_member_tables(spark: SparkSession, manifest: DataFrame, out_dir: str) -
 
 
 def check_field_counts(spark: SparkSession, manifest: DataFrame, out_dir: str) -> DataFrame:
-    """Per member: header field count, first data line's count, and lines whose count differs."""
+    """Per member: header field count, first data line's count, and lines whose count differs.
+
+    Every tab separates fields here, also between quotes, as for loaders that know no quoting.
+    """
     files, lines = member_lines(spark, manifest, out_dir)
-    count = F.size(split_fields(F.col("value")))
+    count = F.size(F.split("value", "\t", -1))
     header = lines.filter(F.col("line_no") == 1).select("archive", "member", count.alias("expected"))
     data = lines.filter((F.col("line_no") > 1) & strip_text(F.col("value")).isNotNull()).select(
         "archive", "member", "line_no", count.alias("n")

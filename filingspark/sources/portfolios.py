@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingspark.sources.tables import matching_paths
+
 PORTFOLIO = ["cik", "periodofreport"]
 
 
 def _folders(spark: SparkSession, pattern: str) -> list[int]:
     """Numbers that end the names of the folders that match a pattern."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    names = [str(status.getPath().toString()).removesuffix("/_SUCCESS").rsplit("/", 1)[-1] for status in found or []]
+    names = [path.removesuffix("/_SUCCESS").rsplit("/", 1)[-1] for path in matching_paths(spark, pattern)]
     return [int(name.rsplit("=", 1)[-1]) for name in names]
 
 

@@ -20,6 +20,13 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, f"raw_{table.lower().removeprefix('raw_')}")
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a glob pattern on its own file system, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(status.getPath().toString()) for status in found or [])
+
+
 def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite",
                       observation: Observation | None = None) -> None:
     """Write a warehouse table as Parquet partitioned by archive.

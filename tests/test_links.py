@@ -96,3 +96,13 @@ def test_unknown_marked_sections_do_not_end_the_page():
     # Made-up broken markup before a link.
     elements, _ = parse_elements('<p>a<![foo[ x ]]><a href="x.zip">b</a><![ 1><b>c</b>')
     assert [e.tag for e in elements] == ["p", "a", "b"]
+
+
+def test_text_matches_visible_elements_only(spark):
+    html = ("<p hidden>Download</p><div style='color:red; display: none'><b>Download</b></div><i>Download</i>"
+            "<p style='visibility:hidden'>Download</p>")
+    page = spark.createDataFrame([(1, 1, html)], "page_id long, spec_id long, html string")
+    specs = spark.createDataFrame([(1, [("text", "download", None, True), ("css", "b", None, True)])],
+                                  "spec_id long, click_strategies array<struct<type: string, value: string, description: string, click_all: boolean>>")
+    found = sorted((r["selector_idx"], r["tag"], r["text"]) for r in Lk.match_elements(specs, page).collect())
+    assert found == [(0, "i", "Download"), (1, "b", "Download")]

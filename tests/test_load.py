@@ -1,13 +1,16 @@
 """Incremental loading: idempotence, crash recovery, failures, ledger handling and deletion."""
 
 import datetime as dt
+import shutil
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from filingspark.operators import load as L
 from filingspark.plans.common import typed
 from filingspark.plans.loading import build_warehouse, load_warehouse
-from filingspark.schemas import LOAD_ORDER, OTHERMANAGER2, SIGNATURE
+from filingspark.schemas import LOAD_ORDER, OTHERMANAGER2, SIGNATURE, table as lookup_table
 from filingspark.session import new_run_dir
 
 AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -150,3 +153,33 @@ def test_forced_load_of_one_table_reads_again_and_inserts_nothing(spark, small_d
     assert [r["table_name"] for r in first + again + forced] == ["submission"] * 3
     assert first[0]["rows_inserted"] > 0 and again[0]["rows_read"] == 0
     assert forced[0]["rows_read"] >= first[0]["rows_read"] and not forced[0]["errors"]
+
+
+@pytest.mark.parametrize("stop_at", ["rows", "archives", "table", "done"])
+def test_stopped_deletion_loses_no_row(spark, monkeypatch, stop_at):
+    """The write after which the run dies is cut off; a repeated run must end with exactly the survivors."""
+    schema = lookup_table("submission").schema
+    # Made-up filings in two archives.
+    filings = spark.createDataFrame([(f"2020q{i % 2 + 1}_form13f.zip", i, f"A{i}", None, "13F-HR", i, None) for i in range(8)], schema)
+    wh = f"{new_run_dir(spark, 'test-stopped')}/wh"
+    filings.write.partitionBy("archive").parquet(f"{wh}/submission")
+    listed = spark.createDataFrame([(a,) for a in ("A0", "A1", "A3")], "accession_number string")
+    write = DataFrameWriter.parquet
+
+    def stopped(writer, path, *args, **kwargs):
+        own = {"table": path.endswith("/submission")}.get(stop_at, path.endswith(f"/{stop_at}"))
+        if own and stop_at == "table":
+            # The partitions are gone, and nothing has taken their place.
+            shutil.rmtree(f"{path.removeprefix('file:')}/archive=2020q1_form13f.zip")
+            raise KeyboardInterrupt
+        write(writer, path, *args, **kwargs)
+        if own:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        L.delete_filings(spark, wh, listed, cascade=False)
+    monkeypatch.undo()
+    L.delete_filings(spark, wh, listed, cascade=False)
+    left = spark.read.schema(schema).parquet(f"{wh}/submission").collect()
+    assert sorted(r["accession_number"] for r in left) == ["A2", "A4", "A5", "A6", "A7"]
