@@ -10,7 +10,9 @@ word that announces them.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -123,10 +125,12 @@ def find_personal_data(text: str) -> list[tuple[str, int, int, float]]:
     for kind in BASE_KINDS[1:]:
         found += [(kind, a, b, 1.0) for a, b in BASE_FINDERS[kind](text)]
     taken = sorted((a, b) for _, a, b, _ in found)
+    starts, reach = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
     for rule in RULES:
         for match in rule.pattern.finditer(text):
             a, b = match.span()
-            if any(a < end and start < b for start, end in taken):
+            # Of the spans that start before this one's end, the farthest end decides.
+            if reach[bisect_left(starts, b)] > a:
                 continue
             score = rule.score + (rule.validated if rule.valid and rule.valid(match[0]) else 0)
             if rule.context.search(text, max(0, a - CONTEXT_CHARS), b + CONTEXT_CHARS):
