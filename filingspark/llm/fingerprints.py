@@ -29,11 +29,13 @@ def _fingerprints(texts: DataFrame) -> DataFrame:
     paragraphs = texts.select("id", "part", F.explode(F.split("text", "\n")).alias("paragraph")).filter("paragraph != ''")
     words = F.split("paragraph", " ")
     pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
-    own = paragraphs.select("id", "part", F.posexplode(pairs).alias("position", "pair"), "paragraph")
+    # The paragraph itself would be repeated with each of its pairs, so only its hashes go along.
+    whole = [F.xxhash64("paragraph", F.lit(seed)).bitwiseAND(_MODULUS - 1).alias(f"whole{seed}") for seed in range(EXACT)]
+    own = paragraphs.select("id", "part", pairs.alias("pairs"), *whole).select(
+        "id", "part", F.posexplode("pairs").alias("position", "pair"), *[f"whole{seed}" for seed in range(EXACT)])
     bits = [F.xxhash64("pair", F.lit(seed)) for seed in range(PACKED // 32)]
     own = own.select("id", "part", *[b.alias(f"bits{i}") for i, b in enumerate(bits)], *[
-        F.when(F.col("position") == 0, F.xxhash64("paragraph", F.lit(seed)).bitwiseAND(_MODULUS - 1))
-        .otherwise(F.lit(0)).alias(f"exact{seed}") for seed in range(EXACT)])
+        F.when(F.col("position") == 0, F.col(f"whole{seed}")).otherwise(F.lit(0)).alias(f"exact{seed}") for seed in range(EXACT)])
     mask = F.lit(1 | 1 << 31)
     sums = [F.sum(f"exact{i}") % _MODULUS for i in range(EXACT)] + [F.count(F.lit(1))]
     sums += [F.sum(F.shiftrightunsigned(f"bits{i // 32}", i % 32).bitwiseAND(mask)) for i in range(PACKED)]
