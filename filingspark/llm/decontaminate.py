@@ -32,11 +32,15 @@ _SIEVE_BITS = 22
 
 
 class ItemWindows(NamedTuple):
-    """Windows of one length over a block of items, sorted by fingerprint."""
+    """The distinct windows of one length over a block of items.
+
+    ``windows`` are sorted hashes; ``items[cuts[i]:cuts[i + 1]]`` are the items that hold window ``i``.
+    """
 
     length: int
     fingerprints: np.ndarray
     windows: np.ndarray
+    cuts: np.ndarray
     items: np.ndarray
     sieve: np.ndarray
 
@@ -62,32 +66,35 @@ def index_items(texts: pa.Array) -> list[ItemWindows]:
         first, owner = run_starts(words.bounds, length)
         kept = (sizes[owner] == length) | (length == WINDOW)
         first, owner = first[kept], owner[kept]
-        prints = window_fingerprints(words.hashes, length)[first]
-        order = np.argsort(prints, kind="stable")
+        prints = np.unique(window_fingerprints(words.hashes, length)[first])
+        windows, place = np.unique(run_hashes(words.hashes, length)[first], return_inverse=True)
+        pairs = np.unique(place * len(texts) + owner)
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[prints >> np.uint64(64 - _SIEVE_BITS)] = True
-        index.append(ItemWindows(length, prints[order], run_hashes(words.hashes, length)[first][order],
-                                 owner[order], sieve))
+        index.append(ItemWindows(length, prints, windows, np.searchsorted(pairs, np.arange(len(windows) + 1) * len(texts)),
+                                 pairs % len(texts), sieve))
     return index
 
 
+def _places(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value stands among sorted known ones, and whether it is there."""
+    place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return place, known[place] == wanted
+
+
 def find_windows(hashes: np.ndarray, bounds: np.ndarray, index: list[ItemWindows]) -> Iterator[tuple]:
-    """``(text, first word, item, length)`` arrays of the item windows that occur in the texts."""
+    """``(text, first word, window, part)``: where the windows of each part of the index occur in the texts."""
     for part in index:
         prints = window_fingerprints(hashes, part.length)
         near = np.flatnonzero(part.sieve[prints >> np.uint64(64 - _SIEVE_BITS)])
+        near = near[_places(part.fingerprints, prints[near])[1]]
         text = np.searchsorted(bounds, near, side="right") - 1
         near = near[near + part.length <= bounds[text + 1]]
-        low = np.searchsorted(part.fingerprints, prints[near])
-        counts = np.searchsorted(part.fingerprints, prints[near], side="right") - low
-        hit = np.repeat(np.arange(len(near)), counts)
-        at = np.arange(len(hit)) - np.repeat(np.cumsum(counts) - counts, counts) + low[hit]
-        first = near[hit]
         # Extend the shared run to its window: all words of both must agree.
-        runs = hashes[first[:, None] + np.arange(part.length)].reshape(-1)
-        same = run_hashes(runs, part.length)[::part.length] == part.windows[at]
-        first, item = first[same], part.items[at[same]]
-        yield np.searchsorted(bounds, first, side="right") - 1, first, item, part.length
+        runs = hashes[near[:, None] + np.arange(part.length)].reshape(-1)
+        window, same = _places(part.windows, run_hashes(runs, part.length)[::part.length])
+        first = near[same]
+        yield np.searchsorted(bounds, first, side="right") - 1, first, window[same], part
 
 
 def _item_blocks(items: DataFrame, block_words: int) -> Iterator[tuple[list[str], list[str]]]:
@@ -129,11 +136,13 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
                 words = split_words(block.column("text"))
                 found: dict[int, set[str]] = {}
                 marks = np.zeros(len(words.hashes) + 1, np.int64)
-                for text, first, item, length in find_windows(words.hashes, words.bounds, index):
+                for text, first, window, part in find_windows(words.hashes, words.bounds, index):
                     np.add.at(marks, first, 1)
-                    np.add.at(marks, first + length, -1)
-                    for pair in np.unique(text * len(names) + item).tolist():
-                        found.setdefault(pair // len(names), set()).add(names[pair % len(names)])
+                    np.add.at(marks, first + part.length, -1)
+                    rows, starts = np.unique(text, return_index=True)
+                    for row, own in zip(rows.tolist(), np.split(window, starts[1:])):
+                        held = [part.items[part.cuts[w]:part.cuts[w + 1]] for w in np.unique(own).tolist()]
+                        found.setdefault(row, set()).update(names[i] for i in np.unique(np.concatenate(held)).tolist())
                 hit = np.cumsum(marks) > 0
                 spans: list[list] = [[]] * block.num_rows
                 for row in found:
