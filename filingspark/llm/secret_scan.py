@@ -54,6 +54,7 @@ MORE_PATTERNS = (
 )
 # Alternatives of a literal run that are spelled out; a run with more constrains nothing.
 MAX_ALTERNATIVES = 64
+PART_CHARS = 4096
 
 
 def trigram_query(regex: str) -> list[frozenset[str]]:
@@ -187,33 +188,45 @@ def secret_spans(docs: DataFrame, patterns: Sequence[Pattern] = BASE_PATTERNS +
     return _searched(source, patterns).select(F.col("id").alias(id_column), "spans")
 
 
+def _between(parts: Column, start: Column, end: Column) -> Column:
+    """Characters ``start`` to before ``end`` of a text given in parts of ``PART_CHARS`` characters."""
+    first, last = (F.floor(c / PART_CHARS).cast("int") for c in (start, end))
+    begin, stop = (F.pmod(c, F.lit(PART_CHARS)).cast("int") for c in (start, end))
+
+    def part(number: Column) -> Column:
+        return F.coalesce(F.get(parts, number), F.lit(""))
+
+    across = F.concat(F.substring(part(first), begin + 1, F.lit(PART_CHARS)),
+                      F.array_join(F.slice(parts, first + 2, F.greatest(last - first - 1, F.lit(0))), ""),
+                      F.substring(part(last), F.lit(1), stop))
+    return F.when(first == last, F.substring(part(first), begin + 1, stop - begin)).otherwise(across)
+
+
 def mask_secrets(docs: DataFrame, mask: str = "[secret]", patterns: Sequence[Pattern] = BASE_PATTERNS + MORE_PATTERNS,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mask``; all rows and columns stay."""
     source = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"),
                          F.coalesce(F.col(text_column), F.lit("")).alias("text"))
 
-    def cut(done: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-        fresh = span["start"] >= done["at"]
-        return F.struct(F.greatest(done["at"], span["end"]).cast("int").alias("at"),
-                        F.when(fresh, F.concat(done["out"], gap, F.lit(mask))).otherwise(done["out"]).alias("out"))
-
-    spans = F.transform("spans", lambda s: F.struct(s["start"].cast("int").alias("start"), s["end"].cast("int").alias("end")))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate(spans, start, cut, lambda done: F.concat(
-        done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
+    # Overlapping spans become one; what lies between them is kept.
+    def keep(done: Column, span: Column) -> Column:
+        gap = F.when(span["start"] >= done["at"], F.array(F.struct(done["at"].alias("start"), span["start"].alias("end"))))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                        F.concat(done["kept"], F.coalesce(gap, none)).alias("kept"))
+
+    none = F.array().cast("array<struct<start: bigint, end: bigint>>")
+    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("kept"))
+    kept = F.aggregate("spans", start, keep, lambda done: F.concat(done["kept"], F.array(
+        F.struct(done["at"].alias("start"), F.length("text").cast("long").alias("end")))))
+    masked = F.array_join(F.transform(kept, lambda k: _between(F.col("parts"), k["start"], k["end"])), mask)
     text = F.when(F.size("spans") > 0, masked).otherwise(F.col(f"row.`{text_column}`"))
-    rows = _searched(source, patterns).select(F.col("row").withField(f"`{text_column}`", text).alias("row"))
+    # Cut once, so that taking a piece from far within a text does not start at its beginning.
+    searched = _searched(source, patterns).withColumn("parts", F.when(
+        F.size("spans") > 0, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PART_CHARS}}}"), F.lit(0))))
+    rows = searched.select(F.col("row").withField(f"`{text_column}`", text).alias("row"))
     return rows.select("row.*")
 
 
 def _repeats(pattern: Pattern) -> int:
     """How often the final class must repeat for the shortest valid match."""
     return max(1, pattern.min_length - len(syntax.parse(pattern.regex)) + 1)
-
-
-def without_secrets(docs: DataFrame, mask: str = "[secret]", patterns: Sequence[Pattern] = BASE_PATTERNS + MORE_PATTERNS,
-                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with every secret in the text replaced by ``mask``; all rows and columns stay."""
-    raise NotImplementedError
