@@ -24,6 +24,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from filingspark.llm.words import mix, split_words, text_blocks
 
@@ -93,6 +94,20 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(maxsize=2)
+def load_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, vocabulary: str) -> list[int]:
+    """Ids of a text under a tokenizer file; an added token that stands in the text is one id."""
+    try:
+        return load_encoding(vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        # The fast encoder's splitting rule gives up on a very long run of white space.
+        return load_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 class _Sequences:
     """Lays token streams end to end and yields their pieces as sequences fill up."""
 
@@ -152,7 +167,6 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
                 names=["id", "text", "key"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(vocabulary)
         sequences = _Sequences(sequence_tokens, TaskContext.get().partitionId() << 33)
 
         def table(rows: list[tuple], ids: pa.DataType) -> pa.RecordBatch:
@@ -166,7 +180,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
             kind = block.column("id").type
             pieces = []
             for doc_id, text in zip(block.column("id").to_pylist(), block.column("text").to_pylist()):
-                ids = np.array([*encoding.encode(text, allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*token_ids(text, vocabulary), END_OF_DOCUMENT], "<u4")
                 pieces += sequences.add(doc_id, ids.tobytes())
             yield table(pieces, kind)
         if kind is not None:
