@@ -4,7 +4,8 @@ Multiple-instance learning: a document is toxic if any of its sentences is. A
 logistic model over hashed words and word beginnings gives each sentence a
 probability, noisy-or combines them into the document's score
 ``1 - prod(1 - p)``, and the gradient of the document's likelihood trains the
-sentence model. So the model finds the offending sentences although no sentence
+sentence model. In a long document only the most suspicious stretch of sentences
+counts, since the little that every clean sentence adds would add up without end. So the model finds the offending sentences although no sentence
 was ever labelled.
 
 Training reads a bounded sample; scoring is one pass over all whole texts.
@@ -27,6 +28,9 @@ SAMPLE_PER_CLASS = 5000
 SAMPLE_CHARS = 20_000
 THRESHOLD = 0.7
 
+# Sentences in a row that are judged together.
+STRETCH = 100
+
 # A feature counts if so many toxic documents hold it, so many standard deviations above chance.
 MIN_DOCUMENTS = 3
 MIN_SCORE = 4.0
@@ -85,6 +89,16 @@ def sentence_logits(sentences: Sentences, model: Model) -> np.ndarray:
     return np.bincount(sentences.sentence, word, len(sentences.text)) + model.bias
 
 
+def document_scores(sentences: Sentences, logits: np.ndarray, texts: int) -> np.ndarray:
+    """Noisy-or over each text's most suspicious ``STRETCH`` sentences in a row; 0 without sentences."""
+    total = np.concatenate(([0], np.cumsum(np.logaddexp(0, logits))))
+    first = np.arange(len(logits))
+    ends = np.searchsorted(sentences.text, np.arange(texts), side="right")
+    odds = np.zeros(texts)
+    np.maximum.at(odds, sentences.text, total[np.minimum(first + STRETCH, ends[sentences.text])] - total[first])
+    return 1 - np.exp(-odds)
+
+
 def telling_features(blocks: list[pa.RecordBatch], toxic: np.ndarray) -> np.ndarray:
     """Which features more toxic documents hold than their share explains, by ``MIN_SCORE`` deviations, as flags."""
     holds = np.zeros((2, 1 << FEATURE_BITS))
@@ -185,14 +199,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
         for block in text_blocks(batches, "text"):
             s = split_sentences(block.column("text"))
             z = sentence_logits(s, shared.value)
-            clean = np.exp(-np.bincount(s.text, np.logaddexp(0, z), block.num_rows))
             found = np.flatnonzero(z >= 0)
             spans = pa.StructArray.from_arrays(
                 [pa.array(s.start[found]), pa.array(s.end[found]), pa.array(1 / (1 + np.exp(-z[found])))],
                 fields=list(span))
             cuts = np.searchsorted(s.text[found], np.arange(block.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [block.column("id"), pa.array(1 - clean), pa.ListArray.from_arrays(pa.array(cuts), spans)],
+                [block.column("id"), pa.array(document_scores(s, z, block.num_rows)), pa.ListArray.from_arrays(pa.array(cuts), spans)],
                 names=["id", "score", "sentences"])
 
     id_type = source.schema["id"].dataType.simpleString()
