@@ -42,7 +42,7 @@ def default_pieces() -> str:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate class and number of links of every document."""
+    """Near-duplicate class of every document."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 

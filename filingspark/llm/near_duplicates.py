@@ -9,12 +9,14 @@ classes. The steps:
 2. Documents with equal digests are copies and collapse into one representative,
    pre-aggregated before the shuffle, so a text copied a billion times costs one row.
 3. Representatives that share a band key meet in a bucket. Small buckets emit their
-   pairs, whose whole texts are compared by multiset overlap.
-4. A larger bucket, as a family of texts from one template makes, is cut into parts,
-   and every two parts are compared in one group: a matrix product gives the overlap
-   of all their texts at once. A group returns each text's number of links and one
-   text it is connected with, so rows do not grow with the number of pairs.
-5. Connected components of the links are the classes.
+   pairs; in a larger one, as a family of texts from one template makes, every text is
+   compared with one centre, the text that meets most others, so the work stays in
+   proportion to the family. Linked texts form classes.
+4. Texts of a larger bucket that are still in different classes are compared if they
+   share one of their rarest shingles, which texts of 0.8 or more always do. The words
+   of a template are not among these, so texts that only share it do not meet.
+5. Whole texts of every pair are compared by multiset overlap. Connected components of
+   the links are the classes.
 """
 
 from __future__ import annotations
@@ -39,10 +41,8 @@ BANDS = 24
 BAND_ROWS = 4
 # Buckets of up to so many members emit their pairs.
 PAIRED_MEMBERS = 4
-# Members and characters in a part of a larger bucket, and shared shingles multiplied at a time.
-PART_MEMBERS = 256
-PART_CHARS = 1 << 22
-PRODUCT_SHINGLES = 4096
+# Counters that tell rare shingles from frequent ones.
+COUNTER_BITS = 18
 
 
 def document_keys(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -75,10 +75,15 @@ def document_keys(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFr
 
 
 def shared_bands(representatives: DataFrame) -> DataFrame:
-    """``(key, id, band, n)``: the buckets of ``n`` members, two or more, of ``representatives(id, keys)``."""
-    rows = representatives.select("id", F.posexplode("keys").alias("band", "key"))
+    """The buckets of ``n`` members, two or more, of ``representatives(id, keys)``.
+
+    Returns ``(key, id, n, meetings)``, where ``meetings`` sums ``n`` over all buckets of the text.
+    """
+    rows = representatives.select("id", F.explode("keys").alias("key"))
     shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return stored(rows.join(shared, "key"), "shared-bands")
+    members = rows.join(shared, "key")
+    meetings = members.groupBy("id").agg(F.sum("n").alias("meetings"))
+    return stored(members.join(meetings, "id"), "shared-bands")
 
 
 def candidate_pairs(members: DataFrame) -> DataFrame:
@@ -89,82 +94,84 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     return buckets.select(F.explode(pairs).alias("pair")).select("pair.*").distinct()
 
 
-def overlaps(texts: pa.ChunkedArray, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
-    """Weighted Jaccard similarity of the shingles of every two texts."""
-    owners, elements, done = [], [], 0
-    for block in text_blocks(pa.table({"text": texts}).to_batches(), "text"):
-        words = split_words(block.column("text"))
-        owner, shingles, counts = shingle_counts(words.hashes, words.bounds, shingle_words)
-        # The n-th occurrence of a shingle is an element of its own, so multisets become sets.
-        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        elements.append(mix(np.repeat(shingles, counts) + nth.astype(np.uint64)))
-        owners.append(np.repeat(owner, counts) + done)
-        done += block.num_rows
-    owner = np.concatenate(owners)
-    sizes = np.bincount(owner, minlength=done)
-    _, column, held = np.unique(np.concatenate(elements), return_inverse=True, return_counts=True)
-    shared = held[column] > 1
-    owner, column = owner[shared], (np.cumsum(held > 1) - 1)[column[shared]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    common = np.zeros((done, done), np.float64)
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, PRODUCT_SHINGLES):
-        a, b = np.searchsorted(column, (first, first + PRODUCT_SHINGLES))
-        holds = np.zeros((done, PRODUCT_SHINGLES), np.float32)
-        holds[owner[a:b], column[a:b] - first] = 1
-        common += holds @ holds.T
-    return common / np.maximum(sizes[:, None] + sizes[None, :] - common, 1)
-
-
-def family_links(members: DataFrame, representatives: DataFrame, docs: DataFrame,
-                 threshold: float = THRESHOLD) -> DataFrame:
-    """``(id, to, n_links)`` from all pairs of the larger buckets among ``members(key, id, band, n)``.
-
-    ``to`` is connected with ``id`` by links. Each link counts in one group only,
-    and not at all if a small bucket holds it too.
+def divided_members(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(key, id, meetings, class)`` of the larger buckets among ``members(key, id, n)`` that hold several classes."""
+    placed = (members.filter(F.col("n") > PAIRED_MEMBERS).join(classes, "id", "left")
+              .select("key", "id", "meetings", F.coalesce("component", "id").alias("class")))
+    divided = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    return placed.join(divided.select("key"), "key", "left_semi")
+
+
+def centre_pairs(divided: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of each bucket's centre and its texts of other classes.
+
+    The centre is the text that meets most others in all its buckets, as the
+    original of many edited copies does.
+    """
+    centres = divided.groupBy("key").agg(F.min(F.struct(-F.col("meetings"), "id", "class")).alias("centre"))
+    pairs = divided.join(centres, "key").filter(F.col("class") != F.col("centre.class"))
+    return pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+
+
+def shingle_elements(column: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of every shingle; its n-th occurrence is an element of its own, so multisets become sets."""
+    words = split_words(column)
+    owner, shingles, counts = shingle_counts(words.hashes, words.bounds, shingle_words)
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(owner, counts), mix(np.repeat(shingles, counts) + nth.astype(np.uint64))
+
+
+def rare_pairs(texts: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of ``texts(id, class, text)`` of different classes that may reach ``threshold``.
+
+    In any common order of all shingles, two similar texts share one of their
+    first ones. The longer text needs ``1 - threshold`` of its shingles for that, the
+    shorter one only about half as many. Rare shingles come first.
     """
-    large = members.filter(F.col("n") > PAIRED_MEMBERS)
-    bands = large.groupBy("id").agg(F.collect_set("band").alias("large"))
-    texts = docs.join(bands.select("id"), "id", "left_semi").select("id", "text", F.length("text").alias("chars"))
-    sizes = large.join(texts.select("id", "chars"), "id").groupBy("key").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / PART_MEMBERS, F.sum("chars") / PART_CHARS)).cast("int").alias("parts"))
-    rows = (large.select("key", "id", "band").join(sizes, "key")
-            .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-            .join(representatives.join(bands, "id").select("id", "keys", "large"), "id").join(texts.select("id", "text"), "id")
-            .select("key", "low", "high", "part", "band", "id", "keys", "large", "text"))
-
-    def compare(group: pa.Table) -> pa.Table:
-        ids, part = group["id"].to_numpy(), group["part"].to_numpy()
-        band, across = group["band"][0].as_py(), group["low"][0].as_py() != group["high"][0].as_py()
-        keys = np.array(group["keys"].to_pylist(), np.int64)
-        linked = np.triu(overlaps(group["text"]) >= threshold, 1)
-        if across:
-            linked &= part[:, None] != part[None, :]
-        i, j = np.nonzero(linked)
-        large_bands = [set(bands) for bands in group["large"].to_pylist()]
-        is_large = np.array([[b in own for b in range(keys.shape[1])] for own in large_bands])
-        own = ids[i] != ids[j]
-        for b in range(keys.shape[1]):
-            # Left to an earlier band's bucket, or to a small one.
-            if b != band:
-                own &= (keys[i, b] != keys[j, b]) | (is_large[i, b] & (b > band))
-        i, j = i[own], j[own]
-        root = np.arange(len(ids))
-        while True:
-            lowest = root.copy()
-            np.minimum.at(lowest, i, root[j])
-            np.minimum.at(lowest, j, root[i])
-            lowest = lowest[lowest]
-            if (lowest == root).all():
-                break
-            root = lowest
-        n_links = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
-        kept = n_links > 0
-        return pa.table({"id": ids[kept], "to": ids[root[kept]], "n_links": n_links[kept]})
-
-    return rows.groupBy("key", "low", "high").applyInArrow(compare, "id long, to long, n_links long")
+    slots = 1 << COUNTER_BITS
+    shift = np.uint64(64 - COUNTER_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(slots, np.int64)
+        for block in text_blocks(batches, "text"):
+            total += np.bincount((shingle_elements(block.column("text"), shingle_words)[1] >> shift).astype(np.int64), minlength=slots)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
+
+    # At most one row per counter, whatever the input.
+    counted = texts.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(slots, np.int64)
+    frequency[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(frequency)
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "text"):
+            owner, elements = shingle_elements(block.column("text"), shingle_words)
+            order = np.lexsort((elements, shared.value[(elements >> shift).astype(np.int64)], owner))
+            owner, elements = owner[order], elements[order]
+            sizes = np.bincount(owner, minlength=block.num_rows)
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            # Rounding must not cut a shingle off.
+            longer = sizes - np.ceil(threshold * sizes - 1e-6) + 1
+            shorter = sizes - np.ceil(2 * threshold / (1 + threshold) * sizes - 1e-6) + 1
+            kept = place < longer[owner]
+            rows = pa.array(owner[kept])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(elements[kept].view(np.int64)), block.column("id").take(rows), block.column("class").take(rows),
+                 pa.array(sizes[owner[kept]]), pa.array(place[kept]), pa.array((place < shorter[owner])[kept])],
+                names=["element", "id", "class", "size", "place", "short"])
+
+    rows = texts.mapInArrow(first_shingles, "element long, id long, class long, size long, place long, short boolean")
+    rows = stored(rows, "rare-shingles")
+    divided = rows.groupBy("element").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    rows = rows.join(divided.select("element"), "element", "left_semi")
+    shorter = rows.filter("short").select("element", *[F.col(c).alias(f"{c}_b") for c in ("id", "class", "size", "place")])
+    # The first shared shingle leaves room for as many more as the two sizes ask for.
+    needed = F.ceil(threshold / (1 + threshold) * (F.col("size") + F.col("size_b")) - 1e-6)
+    pairs = rows.join(shorter, "element").filter(
+        (F.col("class") != F.col("class_b")) & (F.col("size_b") <= F.col("size"))
+        & (F.col("place") <= F.col("size") - needed) & (F.col("place_b") <= F.col("size_b") - needed))
+    return pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
 
 
 def verified_links(pairs: DataFrame, docs: DataFrame, threshold: float = THRESHOLD,
@@ -221,35 +228,32 @@ def link_classes(links: DataFrame) -> DataFrame:
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            threshold: float = THRESHOLD) -> DataFrame:
-    """``(id_column, class_id, n_links)``: the near-duplicate class of each document.
+    """``(id_column, class_id)``: the near-duplicate class of each document.
 
-    ``class_id`` is the smallest id in the class; ``n_links`` counts the verified
-    links of the document's text to different texts. Null texts count as empty,
-    and equal texts, empty ones included, share a class. Rows that repeat an id
-    with other text count as one document with either text. Rows without an id
-    are left out.
+    ``class_id`` is the smallest id in the class. Null texts count as empty, and
+    equal texts, empty ones included, share a class. Rows that repeat an id with
+    other text count as one document with either text. Rows without an id are left out.
     """
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     source = source.filter("id IS NOT NULL")
     keys = stored(document_keys(source), "document-keys")
     digests = keys.select("id", "digest")
     copies = digests.groupBy("digest").agg(F.min("id").alias("representative"))
-    representatives = stored(
-        keys.join(copies.select(F.col("representative").alias("id")).distinct(), "id", "left_semi")
-        .filter("size(keys) > 0"), "representatives")
+    representatives = (keys.join(copies.select(F.col("representative").alias("id")).distinct(), "id", "left_semi")
+                       .filter("size(keys) > 0"))
     members = shared_bands(representatives.select("id", "keys"))
-    links = stored(verified_links(candidate_pairs(members), source, threshold), "links")
-    families = stored(family_links(members, representatives.select("id", "keys"), source, threshold), "family-links")
-    connected = links.select("a", "b").union(families.filter("id != to").select("id", "to"))
-    classes = link_classes(connected).withColumnRenamed("id", "representative")
-    ends = links.select("a", F.lit(1).alias("n")).union(links.select("b", F.lit(1))).union(families.select("id", "n_links"))
-    n_links = ends.groupBy(F.col("a").alias("representative")).agg(F.sum("n").alias("n_links"))
-    found = copies.join(classes.join(n_links, "representative"), "representative", "left").select(
-        "digest", F.coalesce("component", "representative").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    return (digests.join(found, "digest")
-            .groupBy(F.col("id").alias(id_column))
-            .agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links")))
+    # Only these texts are compared, so the others are not moved again.
+    texts = stored(source.join(members.select("id").distinct(), "id", "left_semi"), "compared-texts")
+    large = members.filter(F.col("n") > PAIRED_MEMBERS).withColumn("class", F.col("id"))
+    near = candidate_pairs(members).union(centre_pairs(large)).distinct()
+    links = stored(verified_links(near, texts, threshold), "links")
+    divided = divided_members(members, stored(link_classes(links), "classes"))
+    rest = rare_pairs(texts.join(divided.select("id", "class").distinct(), "id"), threshold)
+    classes = link_classes(links.union(stored(verified_links(rest, texts, threshold), "rare-links")))
+    known = classes.withColumnRenamed("id", "representative")
+    found = copies.join(known, "representative", "left").select(
+        "digest", F.coalesce("component", "representative").alias("class_id"))
+    return (digests.join(found, "digest").groupBy(F.col("id").alias(id_column)).agg(F.min("class_id").alias("class_id")))
 
 
 def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -71,17 +71,14 @@ def test_near_duplicates(spark):
         far[i] = "other"
     texts = [(5, " ".join(base)), (6, " ".join(base).upper()), (7, " ".join(near)), (8, " ".join(far)), (9, None),
              (10, ""), (11, "short text"), (12, "short text"), (13, " ".join(prose(4, 30000))), (None, "no id"), (14, "...")]
-    classes = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in near_duplicate_classes(frame(spark, texts)).collect()}
-    assert classes == {5: (5, 1), 6: (5, 1), 7: (5, 1), 8: (8, 0), 9: (9, 0), 10: (9, 0), 11: (11, 0), 12: (11, 0),
-                       13: (13, 0), 14: (14, 0)}
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(frame(spark, texts)).collect()}
+    assert classes == {5: 5, 6: 5, 7: 5, 8: 8, 9: 9, 10: 9, 11: 11, 12: 11, 13: 13, 14: 14}
     kept = without_near_duplicates(frame(spark, texts))
     assert kept.count() == 7 and set(kept.columns) == {"doc_id", "text", "spans", "id"}
     assert near_duplicate_classes(frame(spark, [])).count() == 0
 
 
-def test_near_duplicates_in_a_family_of_one_template(spark, monkeypatch):
-    # Small parts, so that buckets are compared in several groups.
-    monkeypatch.setattr(near_duplicates, "PART_MEMBERS", 30, raising=False)
+def test_near_duplicates_in_a_family_of_one_template(spark):
     # Any two texts share the template, about 0.7 of their shingles; each third text has a near copy,
     # and a group of texts are all near copies of each other.
     template, texts = prose(10, 330), []
@@ -95,10 +92,29 @@ def test_near_duplicates_in_a_family_of_one_template(spark, monkeypatch):
     expected = {}
     for i, own in shingles.items():
         near = [j for j, other in shingles.items() if j != i and len(own & other) >= 0.8 * len(own | other)]
-        expected[i] = (min([i, *near]), len(near))
-    assert sum(n for _, n in expected.values()) == 100 + 100 * 99
+        expected[i] = min([i, *near])
+    assert len(set(expected.values())) == 150 + 1
     found = near_duplicate_classes(frame(spark, texts)).collect()
-    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in found} == expected
+    assert {r["doc_id"]: r["class_id"] for r in found} == expected
+
+
+def test_pairs_compared_grow_with_a_family_and_not_with_its_square(spark, monkeypatch):
+    # Edited copies of one text, some of them alike enough and some not.
+    rows = []
+    verify = near_duplicates.verified_links
+    monkeypatch.setattr(near_duplicates, "verified_links", lambda pairs, *more: (rows.append(pairs.count()), verify(pairs, *more))[1])
+    compared = []
+    for size in (150, 300):
+        rng, base, texts = random.Random(1), prose(21, 300), [(0, " ".join(prose(21, 300)))]
+        for i in range(1, size):
+            own = base.copy()
+            for _ in range(rng.randrange(1, 12)):
+                own[rng.randrange(300)] = f"edit{rng.random()}"
+            texts.append((i, " ".join(own)))
+        rows.clear()
+        near_duplicate_classes(frame(spark, texts)).count()
+        compared.append(sum(rows))
+    assert compared[1] < 3 * compared[0]
 
 
 @pytest.mark.parametrize("block_words", [2_000_000, 5])
