@@ -32,7 +32,7 @@ MIN_IMPORTANCE = 0.1
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"
     r"|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -42,12 +42,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # An opening tag ends an open element of the same group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-NOISE_TAGS = frozenset("head nav footer aside form button dialog menu object audio video canvas".split())
+NOISE_TAGS = frozenset("head nav footer aside button dialog menu object audio video canvas".split())
 NOISE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "notice notices alert popup modal overlay newsletter subscribe subscription signup login menu nav navbar navigation "
     "breadcrumb breadcrumbs toolbar pagination pager sidebar aside widget related recommended share sharing social footer "
-    "copyright contentinfo complementary search form comment comments respond replies disqus discussion".split())
+    "copyright contentinfo complementary search comment comments respond replies disqus discussion".split())
+# Words that may stand beside a noise name inside main content, as in "comment-list"; "related-work" is content.
+NOISE_COMPANIONS = frozenset(
+    "area articles bar block body box button buttons container content count header icons inner item items links list news "
+    "panel posts reply section slot stories text thread title unit wrap wrapper".split())
 HEADER = frozenset({"header", "masthead", "topbar"})
 MAIN = {"article": 3, "main": 2}
 MAIN_NAMES = frozenset({"content", "article", "post", "entry", "story", "main"})
@@ -55,17 +59,19 @@ HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 
 class Element(NamedTuple):
-    """An open element: the node it makes, whether it is furniture, and how surely it is main content."""
+    """An open element: the node it makes, whether it is furniture or in a form, and how surely it is main content."""
 
     tag: str
     node: str
     noise: bool
+    form: bool
     header: bool
     main: int
 
 
 class Block(NamedTuple):
     node: str
+    form: bool
     main: int
     text: str
 
@@ -73,7 +79,7 @@ class Block(NamedTuple):
 def text_blocks_of(page: str) -> list[Block]:
     """Text blocks of a page in order, without furniture that its own markup reveals."""
     blocks: list[Block] = []
-    stack = [Element("", "", False, False, 0)]
+    stack = [Element("", "", False, False, False, 0)]
     pieces: list[str] = []
 
     def flush() -> None:
@@ -82,7 +88,7 @@ def text_blocks_of(page: str) -> list[Block]:
             kept = not top.noise and not (top.header and top.tag not in HEADINGS)
             text = " ".join(html.unescape("".join(pieces)).split()) if kept else ""
             if text:
-                blocks.append(Block(top.node, top.main, text))
+                blocks.append(Block(top.node, top.form, top.main, text))
             pieces.clear()
 
     at = 0
@@ -104,15 +110,22 @@ def text_blocks_of(page: str) -> list[Block]:
             continue
         if stack[-1].tag in CLOSES.get(tag, ()):
             stack.pop()
-        names = {name for m in _NAMES.finditer(token["attributes"])
-                 for name in re.split(r"[\s_-]+", (m[2] or m[3] or m[4] or "").lower())}
+        # A heading's names say what it is about.
+        given = [] if tag in HEADINGS else [
+            (m[1].lower(), name) for m in _NAMES.finditer(token["attributes"]) for name in (m[2] or m[3] or m[4] or "").lower().split()]
+        parts = [(kind, [p for p in re.split("[_-]+", name) if p]) for kind, name in given]
+        names = {part for _, own in parts for part in own}
         above = stack[-1]
         main = max(above.main, MAIN.get(tag, 0), 1 if names & MAIN_NAMES else 0)
         header = above.header or tag in HEADER or bool(names & HEADER)
+        named = any(NOISE_NAMES.intersection(own) and (not above.main or NOISE_COMPANIONS.union(NOISE_NAMES).issuperset(own))
+                    for _, own in parts)
+        # Ids and numbers differ from page to page, so they are no part of a node.
+        label = ".".join([tag, *sorted({p for kind, own in parts if kind != "id" for p in own if not re.search("[0-9]", p)})])
         stack.append(Element(
-            tag, f"{above.node}>{'.'.join([tag, *sorted(names - {''})])}",
-            above.noise or tag in NOISE_TAGS or (tag not in ("html", "body", "article", "main") and bool(names & NOISE_NAMES))
-            or (header and not main), header, main))
+            tag, hashlib.blake2b(f"{above.node}>{label}".encode(), digest_size=8).hexdigest(),
+            above.noise or tag in NOISE_TAGS or (tag not in ("html", "body", "article", "main") and named)
+            or (header and not main), above.form or tag == "form", header, main))
     if at < len(page):
         pieces.append(page[at:])
     flush()
@@ -120,10 +133,20 @@ def text_blocks_of(page: str) -> list[Block]:
 
 
 def main_text(page: str, furniture: frozenset[str] = frozenset()) -> str:
-    """Text of the page's surest main part, without blocks at the nodes in ``furniture``."""
+    """Text of the page's main part, without blocks at the nodes in ``furniture``.
+
+    The main part is the surest one that holds at least half of the text of the
+    next less sure one, so a small article card does not stand for the page. A form
+    that holds most of the text encloses the page and counts as content.
+    """
     blocks = [b for b in text_blocks_of(page) if b.node not in furniture]
-    surest = max((b.main for b in blocks), default=0)
-    return " ".join(b.text for b in blocks if b.main == surest)
+    filled = sum(len(b.text) for b in blocks if b.form)
+    if 2 * filled <= sum(len(b.text) for b in blocks):
+        blocks = [b for b in blocks if not b.form]
+    levels = sorted({b.main for b in blocks}, reverse=True)
+    sizes = [sum(len(b.text) for b in blocks if b.main >= level) for level in levels]
+    part = next((level for level, size, below in zip(levels, sizes, sizes[1:]) if 2 * size >= below), min(levels, default=0))
+    return " ".join(b.text for b in blocks if b.main >= part)
 
 
 def site_furniture(pages: DataFrame) -> DataFrame:
