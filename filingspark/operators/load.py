@@ -24,6 +24,7 @@ from filingspark.operators.warehouse import delivery_roles, key_not_null, wareho
 from filingspark.schemas import CHILD_TABLES, LOAD_ORDER, TABLES, table as lookup_table
 from filingspark.sources.tables import matching_paths, write_partitioned
 from filingspark.session import checkpointed
+from filingspark.sources.staging import named_files, named_lines, typed_lines
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()),
@@ -261,6 +262,54 @@ def load_tables(spark: SparkSession, typed_tables: dict[str, DataFrame], ledger:
     return results
 
 
+def _rows_by_archive(spark: SparkSession, warehouse_dir: str, table: str) -> dict[str | None, int]:
+    path = f"{warehouse_dir}/{table}"
+    if not path_exists(spark, path):
+        return {}
+    counts = spark.read.schema(lookup_table(table).schema).parquet(path).groupBy("archive").count().collect()
+    return {row["archive"]: row["count"] for row in counts}
+
+
+def load_staging_folder(spark: SparkSession, folder: str, ledger: DataFrame, warehouse_dir: str, ledger_path: str,
+                        at: dt.datetime, table: str | None = None) -> DataFrame:
+    """Load files named ``ARCHIVE__TABLE_normalized.tsv`` into the warehouse, those of ``table`` or all.
+
+    Returns ``(archive, table_name, status, rows_read, rows_inserted)`` per file.
+    ``imported`` files are in the ledger already, ``rejected`` ones begin with a line
+    of the wrong number of fields, and the others are ``loaded`` as by :func:`load_tables`.
+    """
+    files = [f for f in named_files(spark, folder) if not table or f[2] == table.lower()]
+    schema = "archive string, table_name string, status string, rows_read bigint, rows_inserted bigint"
+    if not files:
+        return spark.createDataFrame([], schema)
+    known = {(r["archive"], r["table_name"]) for r in covered_pairs(ledger).collect()}
+    status = {file[1:]: "imported" for file in files if file[1:] in known}
+    read: dict[tuple[str, str], int] = {}
+    typed: dict[str, DataFrame] = {}
+    fresh = [file for file in files if file[1:] not in known]
+    if fresh:
+        lines = named_lines(spark, fresh)
+        # One row per file.
+        for row in lines.groupBy("archive", "table_name").agg(
+                F.min_by(F.size("fields"), "line_no").alias("width"), F.count(F.lit(1)).alias("n")).collect():
+            pair = row["archive"], row["table_name"]
+            read[pair] = row["n"]
+            if row["width"] != len(lookup_table(pair[1]).columns):
+                status[pair] = "rejected"
+        for name in {file[2] for file in fresh}:
+            archives = [archive for _, archive, own in fresh if own == name and (archive, own) not in status]
+            typed[name] = typed_lines(lines.filter((F.col("table_name") == name) & in_archives(archives)), name)
+    before = {name: _rows_by_archive(spark, warehouse_dir, name) for name in typed}
+    failed = {r.table_name for r in load_tables(spark, typed, ledger, warehouse_dir, ledger_path, at) if r.errors}
+    after = {name: _rows_by_archive(spark, warehouse_dir, name) for name in typed}
+    rows = []
+    for _, archive, name in files:
+        state = status.get((archive, name), "failed" if name in failed else "loaded")
+        inserted = after[name].get(archive, 0) - before[name].get(archive, 0) if state == "loaded" else 0
+        rows.append((archive, name, state, read.get((archive, name), 0) if state == "loaded" else 0, inserted))
+    return spark.createDataFrame(rows, schema)
+
+
 def load_report(spark: SparkSession, results: list[TableLoad]) -> DataFrame:
     schema = (
         "table_name string, archives int, rows_read bigint, null_keys bigint, "
@@ -373,6 +422,6 @@ def truncate_table(spark: SparkSession, warehouse_dir: str, table: str) -> None:
 
 __all__ = [
     "CHILD_TABLES", "LEDGER_SCHEMA", "TableLoad", "clear_imported", "covered_pairs", "delete_filings",
-    "delivered_pairs", "finish_replacements", "insert_ignore", "list_imported", "load_report", "load_table", "load_tables", "mark_imported",
+    "delivered_pairs", "finish_replacements", "insert_ignore", "list_imported", "load_report", "load_staging_folder", "load_table", "load_tables", "mark_imported",
     "only_pending", "pending_archives", "truncate_table",
 ]

@@ -71,7 +71,7 @@ def member_kept(member: str, extensions: list[str] | None, exclude: list[str] |
     return not any(p and p.lower() in lower for p in (exclude or []))
 
 
-def _file_system(folder: str) -> tuple[FileSystem, str]:
+def file_system(folder: str) -> tuple[FileSystem, str]:
     """File system and path of a folder given as a local path or a URI (``hdfs://``, ``s3a://``, ...)."""
     if folder.startswith("file:"):
         return LocalFileSystem(), "/" + folder[len("file:"):].lstrip("/")
@@ -113,7 +113,7 @@ def _store(files: FileSystem, out_root: str, relative: str, opener) -> int:
 
 def _unpack_batches(out_dir: str, extensions, exclude, layout: str = "flat"):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, out_root = _file_system(out_dir)
+        files, out_root = file_system(out_dir)
         for batch in batches:
             rows = {f.name: [] for f in RAW_SCHEMA}
             for archive, content, delivery in zip(*[batch.column(c).to_pylist() for c in ("archive", "content", "delivery")]):

@@ -1,11 +1,17 @@
 """Plain folders of tab-delimited files. File contents are made up for the tests."""
 
+import datetime as dt
 from collections import Counter
 
 from filingspark.functions.parsing import STRIP_CHARS
-from filingspark.plans import warehouse
+from filingspark.operators.load import LEDGER_SCHEMA, load_staging_folder
+from filingspark.plans.common import typed
+from filingspark.plans.loading import load_warehouse
 from filingspark.sources.folders import normalize_folder, write_table_files
-from filingspark.sources.tables import read_raw, read_table
+from filingspark.sources.staging import write_named_files
+from filingspark.sources.tables import read_table
+
+from helpers import rows as sorted_rows
 
 
 def counted(rows):
@@ -43,12 +49,23 @@ def test_every_value_of_a_table_comes_back_whole(spark, small_dir, tmp_path):
     assert counted(found.records.collect()) == counted(expected)
 
 
-def test_folder_of_all_tables(spark, small_dir):
-    found = warehouse.normalize_folder(spark, small_dir)
-    assert found.columns == ["table_type", "fields"]
-    sizes = {r["table_type"]: r["count"] for r in found.groupBy("table_type").count().collect()}
-    assert sizes["unknown"] == read_table(spark, small_dir, "import_ledger").count()
-    assert sizes["infotable"] == read_raw(spark, small_dir, "infotable").count()
-    only = {(r["fields"]["ACCESSION_NUMBER"], r["fields"]["PERIODOFREPORT"]) for r in found.filter("table_type = 'submission'").collect()}
-    typed = warehouse.normalize_submission(spark, small_dir).collect()
-    assert only == {(r["accession_number"], r["periodofreport"] and r["periodofreport"].isoformat()) for r in typed}
+def test_named_staging_files_load_as_the_raw_tables_do(spark, small_dir, tmp_path):
+    at, folder = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), tmp_path / "in"
+    names = ("submission", "othermanager2")
+    for name in names:
+        write_named_files(typed(spark, small_dir, name), str(folder), name)
+    (folder / "2019q9__SIGNATURE_normalized.tsv").write_text("\ntoo\tshort\n")
+    (folder / "notes.tsv").write_text("skipped\n")
+    ledger = read_table(spark, small_dir, "import_ledger").select(*LEDGER_SCHEMA.names)
+    own, other = str(tmp_path / "own"), str(tmp_path / "other")
+    first = load_staging_folder(spark, str(folder), ledger, f"{own}/wh", f"{own}/ledger", at).collect()
+    assert {r["status"] for r in first if r["table_name"] == "signature"} == {"rejected"}
+    assert {r["status"] for r in first} == {"rejected", "imported", "loaded"}
+    for name in names:
+        report = load_warehouse(spark, small_dir, f"{other}/wh", f"{other}/ledger-{name}", at, table=name).first()
+        mine = [r for r in first if r["table_name"] == name]
+        assert (sum(r["rows_read"] for r in mine), sum(r["rows_inserted"] for r in mine)) == (report["rows_read"], report["rows_inserted"])
+        loaded, expected = (spark.read.parquet(f"{side}/wh/{name}").drop("line_no") for side in (own, other))
+        assert sorted_rows(loaded.select(*expected.columns)) == sorted_rows(expected)
+    again = load_staging_folder(spark, str(folder), spark.read.parquet(f"{own}/ledger"), f"{own}/wh", f"{own}/ledger", at)
+    assert {r["status"] for r in again.collect()} == {"rejected", "imported"}
