@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filingspark.operators.warehouse import delivery_roles, key_not_null, warehouse_form
+from filingspark.operators.warehouse import delivery_roles, warehouse_form
 from filingspark.schemas import CHILD_TABLES, LOAD_ORDER, TABLES, table as lookup_table
 from filingspark.sources.tables import matching_paths, write_partitioned
 from filingspark.session import checkpointed
