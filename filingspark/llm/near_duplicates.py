@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingspark.llm.bag_minhash import band_keys, shingle_counts, signatures
-from filingspark.llm.tables import stored
+from filingspark.llm.tables import rows_with_ids, rows_without_ids, stored
 from filingspark.llm.words import mix, split_words, text_blocks
 from filingspark.operators.graph import connected_components
 
@@ -243,7 +243,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
                        .filter("size(keys) > 0"))
     members = shared_bands(representatives.select("id", "keys"))
     # Only these texts are compared, so the others are not moved again.
-    texts = stored(source.join(members.select("id").distinct(), "id", "left_semi"), "compared-texts")
+    texts = stored(rows_with_ids(source, members.select("id").distinct(), "id"), "compared-texts")
     large = members.filter(F.col("n") > PAIRED_MEMBERS).withColumn("class", F.col("id"))
     near = candidate_pairs(members).union(centre_pairs(large)).distinct()
     links = stored(verified_links(near, texts, threshold), "links")
@@ -260,5 +260,5 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
                             threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with one document of each class, the one of the smallest id; rows without an id stay."""
     classes = near_duplicate_classes(docs, id_column, text_column, threshold)
-    dropped = classes.filter(F.col("class_id") != F.col(id_column)).select(id_column)
-    return docs.join(dropped, id_column, "left_anti")
+    dropped = stored(classes.filter(F.col("class_id") != F.col(id_column)).select(id_column), "dropped-copies")
+    return rows_without_ids(docs, dropped, id_column)
