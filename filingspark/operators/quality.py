@@ -247,13 +247,17 @@ def check_voting_authority(holdings: DataFrame, tolerance: int = 0) -> DataFrame
     ).filter(F.abs(F.col("difference")) > F.lit(tolerance))
 
 
+def manager_numbers(othermanagers: Column) -> Column:
+    """The distinct sequence numbers in a holding's list of other managers."""
+    return F.array_distinct(F.transform(
+        F.regexp_extract_all(othermanagers, F.lit(r"([0-9]+)"), 1), lambda s: s.try_cast("int")
+    ))
+
+
 def resolve_other_managers(holdings: DataFrame, managers: DataFrame) -> DataFrame:
     """Expand each holding's other-manager sequence numbers into the included managers."""
-    seqs = F.array_distinct(F.transform(
-        F.regexp_extract_all(F.col("othermanagers"), F.lit(r"([0-9]+)"), 1), lambda s: s.try_cast("int")
-    ))
     exploded = holdings.filter(F.col("othermanagers").isNotNull()).select(
-        "accession_number", "infotable_sk", F.explode(seqs).alias("sequencenumber")
+        "accession_number", "infotable_sk", F.explode(manager_numbers(F.col("othermanagers"))).alias("sequencenumber")
     )
     m = managers.select("accession_number", "sequencenumber", "cik", "name", F.lit(True).alias("_m"))
     joined = exploded.join(m, ["accession_number", "sequencenumber"], "left")

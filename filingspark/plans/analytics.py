@@ -91,6 +91,10 @@ def portfolio_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.portfolio_growth(effective(spark, data_dir))
 
 
+def share_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.share_splits(effective(spark, data_dir))
+
+
 def holding_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.holding_spells(effective(spark, data_dir))
 

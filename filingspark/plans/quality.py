@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingspark.operators import matching, prices
+from filingspark.operators import coverage, matching, prices
 from filingspark.operators import quality as Qa
 from filingspark.operators.normalize import normalize_table
 from filingspark.operators.warehouse import by_accession, key_not_null
@@ -120,3 +120,17 @@ def identify_other_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     named = {"othermanager": warehouse(spark, data_dir, "othermanager").withColumnRenamed("othermanager_sk", "key2"),
              "othermanager2": warehouse(spark, data_dir, "othermanager2").withColumnRenamed("sequencenumber", "key2")}
     return matching.identify_other_managers(named, warehouse(spark, data_dir, "submission"), warehouse(spark, data_dir, "coverpage"))
+
+
+def reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    filings = warehouse(spark, data_dir, "submission")
+    named = {"othermanager": warehouse(spark, data_dir, "othermanager").withColumnRenamed("othermanager_sk", "key2")}
+    return coverage.reporting_coverage(
+        filings, matching.identify_other_managers(named, filings, warehouse(spark, data_dir, "coverpage")))
+
+
+def managed_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    filings, covers = warehouse(spark, data_dir, "submission"), warehouse(spark, data_dir, "coverpage")
+    named = {"othermanager2": warehouse(spark, data_dir, "othermanager2").withColumnRenamed("sequencenumber", "key2")}
+    return coverage.managed_assets(warehouse(spark, data_dir, "infotable"), filings, covers,
+                                   matching.identify_other_managers(named, filings, covers))
