@@ -1,12 +1,11 @@
 """URL filter: curated rules, and a character language model for the URLs no rule covers.
 
-The URLs that rules accept and reject train two smoothed Markov models over
-characters. A further URL is judged by the difference of its log-likelihoods per
-character: each character is predicted from the longest context, of up to two
+The URLs that rules accept and reject train two smoothed Markov models of variable
+order. A further URL is judged by the difference of its log-likelihoods per
+character: each character is predicted from the longest context, of up to five
 characters, that was seen with it. The threshold is calibrated on the URLs with
-a rule. Counts cover all of them; characters are folded into a small alphabet, so
-the model has at most ``len(SYMBOLS) ** 3`` rows whatever the input, and can be
-broadcast.
+a rule. Counts cover all of them and the model grows with them, so it is a table
+that URLs are joined to. Each distinct run of characters is looked up once.
 """
 
 from __future__ import annotations
@@ -19,8 +18,10 @@ from pyspark.sql import functions as F
 from filingspark.llm.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Digits fold into 0 and all other characters into *; ^ stands before a URL.
-SYMBOLS = "^" + LOWER + "0./-_?=&%#:*"
+# Characters before the one that is predicted.
+CONTEXT = 5
+# Printable ASCII characters, upper-case letters folded; any other one becomes *, and ^ stands before a URL.
+SYMBOLS = 68
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -52,24 +53,25 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def _characters(urls: DataFrame) -> DataFrame:
-    """One row per character of each URL, with the two before it."""
-    folded = F.regexp_replace(F.regexp_replace(F.translate("url", UPPER, LOWER), "[0-9]", "0"),
-                              "[^a-z0./_?=&%#:-]", "*")
-    text = F.concat(F.lit("^^"), F.regexp_replace(folded, "^[a-z]*://", ""))
-    rows = urls.withColumn("folded", text).filter(F.length("folded") > 2)
-    grams = F.transform(F.sequence(F.lit(1), F.length("folded") - 2), lambda i: F.substring(F.col("folded"), i, F.lit(3)))
-    return rows.withColumn("gram", F.explode(grams)).drop("folded")
+    """One row per character of each URL, as ``gram`` with the ``CONTEXT`` characters before it."""
+    folded = F.regexp_replace(F.regexp_replace(F.translate("url", UPPER, LOWER), "^[a-z]*://", ""), r"[^\x20-\x5D\x5F-\x7E]", "*")
+    # Bytes, since a place in a string is found by counting from its start.
+    rows = urls.withColumn("folded", F.concat(F.lit("^" * CONTEXT), folded).cast("binary")).filter(F.length("folded") > CONTEXT)
+    grams = F.transform(F.sequence(F.lit(1), F.length("folded") - CONTEXT),
+                        lambda i: F.substring(F.col("folded"), i, F.lit(CONTEXT + 1)).cast("string"))
+    return rows.select(*[c for c in urls.columns if c != "url"], F.explode(grams).alias("gram"))
 
 
 def _probabilities(counts: DataFrame, context: int, lower: DataFrame | None) -> DataFrame:
     """Witten-Bell probabilities of the last character of ``gram`` after ``context`` characters, per class."""
-    own = counts.groupBy(F.substring("gram", 3 - context, context + 1).alias("gram")).agg(
+    own = counts.groupBy(F.substring("gram", CONTEXT + 1 - context, context + 1).alias("gram")).agg(
         F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK))
     if lower is None:
         totals = own.agg(F.sum(ALLOW).alias("all_a"), F.sum(BLOCK).alias("all_b"))
         return own.join(F.broadcast(totals)).select(
-            "gram", ((F.col(ALLOW) + 1) / (F.col("all_a") + len(SYMBOLS))).alias("p_allow"),
-            ((F.col(BLOCK) + 1) / (F.col("all_b") + len(SYMBOLS))).alias("p_block"))
+            "gram", ((F.col(ALLOW) + 1) / (F.col("all_a") + SYMBOLS)).alias("p_allow"),
+            ((F.col(BLOCK) + 1) / (F.col("all_b") + SYMBOLS)).alias("p_block"))
+    # A context has at most one row per symbol.
     before = Window.partitionBy(F.substring("gram", 1, context))
     own = own.withColumn("shorter", F.substring("gram", 2, context)).join(
         lower.select(F.col("gram").alias("shorter"), F.col("p_allow").alias("q_allow"),
@@ -82,16 +84,31 @@ def _probabilities(counts: DataFrame, context: int, lower: DataFrame | None) ->
     return own.select("gram", smoothed(ALLOW).alias("p_allow"), smoothed(BLOCK).alias("p_block"))
 
 
-def character_model(labelled: DataFrame) -> list[DataFrame]:
-    """Log-likelihood ratios of seen grams, longest first, from ``labelled(url, verdict, n)``."""
+def character_model(labelled: DataFrame) -> DataFrame:
+    """``(gram, ratio)`` from ``labelled(url, verdict, n)``: log-likelihood ratio of each seen run's last character.
+
+    Runs have one character more than their context, which has none to ``CONTEXT`` characters.
+    """
     counts = _characters(labelled).groupBy("gram").agg(
         *[F.sum(F.when(F.col("verdict") == side, F.col("n")).otherwise(0)).alias(side) for side in (ALLOW, BLOCK)])
     counts = stored(counts, "url-characters")
-    levels: list[DataFrame] = []
-    for context in range(3):
-        levels.append(_probabilities(counts, context, levels[-1] if levels else None))
-    return [level.select(F.col("gram").alias(f"gram{size}"), (F.log("p_allow") - F.log("p_block")).alias(f"ratio{size}"))
-            for size, level in reversed(list(enumerate(levels, 1)))]
+    level = stored(_probabilities(counts, 0, None), "url-model")
+    model = level
+    for context in range(1, CONTEXT + 1):
+        level = stored(_probabilities(counts, context, level), "url-model")
+        model = model.unionByName(level)
+    return model.select("gram", (F.log("p_allow") - F.log("p_block")).alias("ratio"))
+
+
+def url_scores(urls: DataFrame, model: DataFrame) -> DataFrame:
+    """``(url_id, score)``: mean log-likelihood ratio per character of ``urls(url_id, url)``."""
+    characters = _characters(urls)
+    ends = F.transform(F.sequence(F.lit(1), F.lit(CONTEXT + 1)), lambda size: F.struct(
+        size.alias("size"), F.substring(F.col("run"), -size, size).alias("gram")))
+    seen = (characters.select(F.col("gram").alias("run")).distinct().select("run", F.explode(ends).alias("end"))
+            .select("run", "end.*").join(model, "gram").groupBy("run").agg(F.max_by("ratio", "size").alias("ratio")))
+    return characters.withColumnRenamed("gram", "run").join(seen, "run", "left").groupBy("url_id").agg(
+        F.avg(F.coalesce("ratio", F.lit(0.0))).alias("score"))
 
 
 def url_verdicts(pages: DataFrame, rules: Sequence[tuple[str, str]], id_column: str = "page_id",
@@ -106,15 +123,11 @@ def url_verdicts(pages: DataFrame, rules: Sequence[tuple[str, str]], id_column:
     source = pages.select(F.col(id_column).alias("id"), F.coalesce(F.col(url_column), F.lit("")).alias("url"))
     urls = source.groupBy("url").agg(F.count(F.lit(1)).alias("n")).withColumns(
         {"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    urls = stored(urls.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)), "urls")
-    labelled = urls.filter("match IS NOT NULL").select("url", "n", F.col("match.verdict").alias("verdict"))
-    scored = _characters(urls.select("url", "n", F.col("match.verdict").alias("verdict")))
-    for size, level in zip((3, 2, 1), character_model(labelled)):
-        scored = scored.withColumn(f"gram{size}", F.substring("gram", 4 - size, size)).join(
-            F.broadcast(level), f"gram{size}", "left")
-    ratio = F.coalesce("ratio3", "ratio2", "ratio1", F.lit(0.0))
-    scored = stored(scored.groupBy("url").agg(F.avg(ratio).alias("score"), F.first("verdict").alias("verdict"),
-                                              F.first("n").alias("n")), "url-scores")
+    urls = stored(urls.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
+                  .withColumn("url_id", F.monotonically_increasing_id()), "urls")
+    verdict = F.col("match.verdict").alias("verdict")
+    model = character_model(urls.filter("match IS NOT NULL").select("url", "n", verdict))
+    scored = stored(url_scores(urls.select("url_id", "url"), model).join(urls.select("url_id", "url", "n", verdict), "url_id"), "url-scores")
     mean = F.sum(F.col("score") * F.col("n")) / F.sum("n")
     sides = {r["verdict"]: (r["mean"], r["sd"]) for r in scored.filter("verdict IS NOT NULL").groupBy("verdict").agg(
         mean.alias("mean"), F.greatest(F.stddev_pop("score"), F.lit(1e-3)).alias("sd")).collect()}
