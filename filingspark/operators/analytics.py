@@ -10,6 +10,8 @@ in a single task: each level is combined map-side before its shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,13 +118,17 @@ def security_ownership(eff: DataFrame) -> DataFrame:
 
 
 def approx_holder_counts(eff: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct managers per security and period (equity rows).
+    """HyperLogLog estimate of distinct managers per security and period (equity rows).
 
-    The sketch is a fixed-size partial aggregate, so it costs the same for the
-    hottest security as for any other. The estimate is kept within [1, holdings].
+    A sketch holds no more than its few managers until there are many, and has a
+    fixed size from then on, so neither many small securities nor the hottest one
+    need much memory. The estimate is kept within [1, holdings].
     """
-    agg = equity_only(eff).groupBy("cusip", "periodofreport").agg(
-        F.approx_count_distinct("cik", rsd).alias("_approx"), F.count(F.lit(1)).alias("_rows")
+    # The standard error of 2^k registers is 1.04 / sqrt(2^k).
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+    per_manager = equity_only(eff).groupBy("cusip", "periodofreport", "cik").agg(F.count(F.lit(1)).alias("_rows"))
+    agg = per_manager.groupBy("cusip", "periodofreport").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("cik", registers)).alias("_approx"), F.sum("_rows").alias("_rows")
     )
     bounded = F.least(F.greatest(F.col("_approx"), F.lit(1)), F.col("_rows"))
     return agg.select("cusip", "periodofreport", bounded.cast("bigint").alias("approx_holders"))

@@ -5,7 +5,7 @@ import itertools
 
 from pyspark.sql import functions as F
 
-from filingspark.operators.analytics import position_changes
+from filingspark.operators.analytics import approx_holder_counts, position_changes
 from filingspark.operators.graph import connected_components
 from filingspark.operators.holdings import equity_only
 from filingspark.operators.ordering import row_positions
@@ -67,6 +67,12 @@ def test_approx_holder_counts_within_tolerance(spark, medium_dir):
     assert close >= 0.95 * len(exact) and min(approx.values()) >= 1
 
 
+def test_approx_holder_counts_of_small_securities_are_exact(spark):
+    held = spark.range(40 * 250).selectExpr("concat('C', id % 40) cusip", "date'2020-03-31' periodofreport", "id div 40 * 7919 cik",
+                                            "'SH' sshprnamttype", "cast(null as string) putcall")
+    assert {r["approx_holders"] for r in approx_holder_counts(held).collect()} == {250}
+
+
 def test_approx_percentiles_rank_tolerance(spark, small_dir):
     eff = effective(spark, small_dir).filter(F.col("value_usd").isNotNull())
     values = {}
