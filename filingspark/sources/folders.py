@@ -2,7 +2,8 @@
 
 Files of one header are read together by Spark's CSV source, which also keeps tabs,
 quotes and line breaks inside quoted values. Which columns a file has is known from
-its first line alone.
+its first line alone. Files in which every line is a record are split over many tasks;
+a file with line breaks inside its values, or with blank lines, is read by one.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ DIALECT = {"sep": "\t", "quote": '"', "escape": '"', "lineSep": "\n", "encoding"
            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+# A line whose quoted fields all end on it, so it is a record of its own. Fields with a quote after
+# leading white space are left out, to be on the safe side.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\t\x00-\x20][^\t]*+|[^"\t]*+)'
+WHOLE_RECORD = rf"\A(?:{_FIELD}\t)*+{_FIELD}\z"
+
+
 class FolderRows(NamedTuple):
     """Normalized records of a folder, and the files that could not be read."""
 
@@ -82,6 +89,7 @@ def normalize_folder(spark: SparkSession, folder: str, table: str | None = None)
     lenient = spark.read.option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
     records = spark.createDataFrame([], "table_type string, fields map<string,string>")
     found: dict[str, str] = {}
+    joined: set[str] = set()
     if listed:
         lines = lenient.option("lineSep", "\n").text(list(listed)).select(
             F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
@@ -89,13 +97,16 @@ def normalize_folder(spark: SparkSession, folder: str, table: str | None = None)
         first = lines.filter("start = 0").groupBy("path").agg(F.min_by("value", "place").alias("header"))
         same = {path.replace("file:///", "file:/"): path for path in listed}
         found = {same[row["path"].replace("file:///", "file:/")]: row["header"] for row in first.collect()}
-    groups: dict[tuple[str, str], list[str]] = {}
+        # By lines, the CSV source would also drop a record of nothing but blanks.
+        other = F.col("value").rlike(r"\A[\x00-\x20]*+\z") | (F.col("value").contains('"') & ~F.col("value").rlike(WHOLE_RECORD))
+        joined = {same[row["path"].replace("file:///", "file:/")] for row in lines.filter(other).select("path").distinct().collect()}
+    groups: dict[tuple[str, str, bool], list[str]] = {}
     for path, header in found.items():
-        groups.setdefault((listed[path]["table_type"], header), []).append(path)
-    for (table_type, header), paths in sorted(groups.items()):
+        groups.setdefault((listed[path]["table_type"], header, path in joined), []).append(path)
+    for (table_type, header, multi_line), paths in sorted(groups.items()):
         names = header_names(header)
         schema = ", ".join(f"c{i} string" for i in range(len(names)))
-        rows = lenient.options(**DIALECT, header="true", multiLine="true").schema(schema).csv(paths)
+        rows = lenient.options(**DIALECT, header="true", multiLine=multi_line).schema(schema).csv(paths)
         records = records.unionByName(rows.select(F.lit(table_type).alias("table_type"), _fields(names, table_type).alias("fields")))
     unread = [(path,) for path, row in listed.items() if path not in found and row["length"]]
     return FolderRows(records, spark.createDataFrame(unread, "path string"))

@@ -3,6 +3,8 @@
 import datetime as dt
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from filingspark.functions.parsing import STRIP_CHARS
 from filingspark.operators.load import LEDGER_SCHEMA, load_staging_folder
 from filingspark.plans.common import typed
@@ -69,3 +71,23 @@ def test_named_staging_files_load_as_the_raw_tables_do(spark, small_dir, tmp_pat
         assert sorted_rows(loaded.select(*expected.columns)) == sorted_rows(expected)
     again = load_staging_folder(spark, str(folder), spark.read.parquet(f"{own}/ledger"), f"{own}/wh", f"{own}/ledger", at)
     assert {r["status"] for r in again.collect()} == {"rejected", "imported"}
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
+    lines = [f'A{i}\t"tab\tand ""quotes"""' for i in range(5000)]
+    (tmp_path / "submission.tsv").write_text("\n".join(["ACCESSION_NUMBER\tNOTE", *lines]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = normalize_folder(spark, str(tmp_path)).records.select("fields", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r["fields"]["ACCESSION_NUMBER"] for r in found) == sorted(f"A{i}" for i in range(5000))
+    assert {r["fields"]["NOTE"] for r in found} == {'tab\tand "quotes"'}
+    assert len({r["task"] for r in found}) > 1
+
+
+def test_records_of_blanks_are_kept(spark, tmp_path):
+    (tmp_path / "submission.tsv").write_text("ACCESSION_NUMBER\tNOTE\nA1\tx\n\t\nA2\ty\n")
+    found = normalize_folder(spark, str(tmp_path)).records.collect()
+    assert sorted(r["fields"]["ACCESSION_NUMBER"] or "" for r in found) == ["", "A1", "A2"]
