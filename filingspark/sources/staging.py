@@ -52,10 +52,14 @@ def unescape_field(c: Column) -> Column:
 
 
 def write_staging(df: DataFrame, folder: str, table: Table | str) -> None:
-    """Write typed rows of ``table`` as staging text, one folder per archive."""
+    """Write typed rows of ``table`` as staging text, one folder per archive.
+
+    A task sorts its rows by archive before it writes them, so they are first dealt
+    anew by archive into parts of moderate size, however large the parts of the input are.
+    """
     spec = _spec(table)
     line = F.concat_ws("\t", *[escape_field(F.col(c)) for c in ["line_no", *spec.column_names]])
-    (df.select(line.alias("value"), "archive")
+    (df.select(line.alias("value"), "archive").hint("rebalance", "archive")
        .write.mode("overwrite").partitionBy("archive").text(f"{folder.rstrip('/')}/{spec.name}"))
 
 

@@ -1,6 +1,7 @@
 """Staging text round-trips every value exactly."""
 
 import datetime as dt
+import os
 
 from filingspark.operators.normalize import normalize_table
 from filingspark.schemas import INFOTABLE
@@ -33,6 +34,16 @@ def test_dates_round_trip(spark):
     assert rows(read_staging(spark, folder, "submission").select(*df.columns)) == rows(df)
 
 
+def test_rows_are_dealt_by_archive_before_they_are_written(spark):
+    # Made-up filings of one archive, spread over four input parts.
+    from filingspark.schemas import SUBMISSION
+    data = [("x.zip", i, f"A{i}", None, None, i, None) for i in range(40)]
+    folder = f"{new_run_dir(spark, 'test-staging-parts')}/staging"
+    write_staging(spark.createDataFrame(data, SUBMISSION.schema).repartition(4), folder, "submission")
+    files = [name for name in os.listdir(f"{folder}/submission/archive=x.zip") if name.endswith(".txt")]
+    assert len(files) == 1 and read_staging(spark, folder, "submission").count() == 40
+
+
 def test_staging_job_equals_normalized_rows(spark, small_dir):
     assert rows(job("staging_round_trip")(spark, small_dir)) == rows(job("normalize_infotable")(spark, small_dir))
 
