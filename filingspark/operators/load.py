@@ -14,6 +14,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -288,17 +289,19 @@ def load_staging_folder(spark: SparkSession, folder: str, ledger: DataFrame, war
     typed: dict[str, DataFrame] = {}
     fresh = [file for file in files if file[1:] not in known]
     if fresh:
-        lines = named_lines(spark, fresh)
+        # Each table has lines of its own, so loading one does not read the files of the others.
+        lines = {name: named_lines(spark, [file for file in fresh if file[2] == name]) for name in {file[2] for file in fresh}}
+        counts = [own.groupBy("archive", "table_name").agg(
+            F.min_by(F.size("fields"), "line_no").alias("width"), F.count(F.lit(1)).alias("n")) for own in lines.values()]
         # One row per file.
-        for row in lines.groupBy("archive", "table_name").agg(
-                F.min_by(F.size("fields"), "line_no").alias("width"), F.count(F.lit(1)).alias("n")).collect():
+        for row in reduce(DataFrame.unionByName, counts).collect():
             pair = row["archive"], row["table_name"]
             read[pair] = row["n"]
             if row["width"] != len(lookup_table(pair[1]).columns):
                 status[pair] = "rejected"
-        for name in {file[2] for file in fresh}:
-            archives = [archive for _, archive, own in fresh if own == name and (archive, own) not in status]
-            typed[name] = typed_lines(lines.filter((F.col("table_name") == name) & in_archives(archives)), name)
+        for name, own in lines.items():
+            archives = [archive for _, archive, table_name in fresh if table_name == name and (archive, name) not in status]
+            typed[name] = typed_lines(own.filter(in_archives(archives)), name)
     before = {name: _rows_by_archive(spark, warehouse_dir, name) for name in typed}
     failed = {r.table_name for r in load_tables(spark, typed, ledger, warehouse_dir, ledger_path, at) if r.errors}
     after = {name: _rows_by_archive(spark, warehouse_dir, name) for name in typed}

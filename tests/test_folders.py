@@ -6,11 +6,13 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from filingspark.functions.parsing import STRIP_CHARS
+from filingspark.operators import load
 from filingspark.operators.load import LEDGER_SCHEMA, load_staging_folder
 from filingspark.plans.common import typed
 from filingspark.plans.loading import load_warehouse
+from filingspark.schemas import TABLES
 from filingspark.sources.folders import normalize_folder, write_table_files
-from filingspark.sources.staging import write_named_files
+from filingspark.sources.staging import named_lines, write_named_files
 from filingspark.sources.tables import read_table
 
 from helpers import rows as sorted_rows
@@ -91,3 +93,15 @@ def test_records_of_blanks_are_kept(spark, tmp_path):
     (tmp_path / "submission.tsv").write_text("ACCESSION_NUMBER\tNOTE\nA1\tx\n\t\nA2\ty\n")
     found = normalize_folder(spark, str(tmp_path)).records.collect()
     assert sorted(r["fields"]["ACCESSION_NUMBER"] or "" for r in found) == ["", "A1", "A2"]
+
+
+def test_staging_lines_are_read_by_table(spark, tmp_path, monkeypatch):
+    asked = []
+    monkeypatch.setattr(load, "named_lines", lambda spark, files: asked.append({f[2] for f in files}) or named_lines(spark, files))
+    (tmp_path / "in").mkdir()
+    for name, width in (("signature", len(TABLES["signature"].columns)), ("coverpage", len(TABLES["coverpage"].columns))):
+        (tmp_path / "in" / f"a.zip__{name.upper()}_normalized.tsv").write_text("\t".join(["A1"] + ["\\N"] * (width - 1)) + "\n")
+    ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    got = load_staging_folder(spark, str(tmp_path / "in"), ledger, str(tmp_path / "wh"), str(tmp_path / "ledger"), dt.datetime(2025, 1, 1))
+    assert sorted_rows(got) == [("a.zip", "coverpage", "loaded", 1, 1), ("a.zip", "signature", "loaded", 1, 1)]
+    assert sorted(asked, key=sorted) == [{"coverpage"}, {"signature"}]
