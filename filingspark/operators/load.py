@@ -157,10 +157,33 @@ class LabelledRows:
     pairs: DataFrame
 
 
-def label_pending(spark: SparkSession, typed: DataFrame, table: str, covered: DataFrame) -> LabelledRows:
-    """Label every pending row (winner, copy, conflicting duplicate, null key) in one keyed pass and cache it."""
+def _loaded_rows(spark: SparkSession, target: str, table: str, pending: DataFrame) -> DataFrame | None:
+    """Rows of the warehouse table that ``pending`` can meet, or None where there is no table yet.
+
+    Filings are told apart by a hash of 18 bits, so that the list of those pending
+    stays small enough to broadcast; a few other filings come along.
+    """
+    finish_replacements(spark, target)
+    if not path_exists(spark, target):
+        return None
+    bucket = F.pmod(F.hash("accession_number"), F.lit(1 << 18)).alias("_bucket")
+    wanted = F.broadcast(pending.select(bucket).distinct())
+    loaded = spark.read.schema(lookup_table(table).schema).parquet(target)
+    return loaded.select("*", bucket).join(wanted, "_bucket", "left_semi").drop("_bucket")
+
+
+def label_pending(spark: SparkSession, typed: DataFrame, table: str, covered: DataFrame,
+                  warehouse_dir: str) -> LabelledRows:
+    """Label every pending row (winner, copy, conflicting duplicate, null key) in one keyed pass and cache it.
+
+    Rows already in the warehouse are met in the same pass, and win.
+    """
     spec = lookup_table(table)
-    roles = delivery_roles(_pending_rows(typed, spec.name, covered), spec).persist(StorageLevel.MEMORY_AND_DISK)
+    pending = _pending_rows(typed, spec.name, covered)
+    loaded = _loaded_rows(spark, f"{warehouse_dir}/{spec.name}", spec.name, pending)
+    if loaded is None:
+        pending = pending.repartition("accession_number")
+    roles = delivery_roles(pending, spec, loaded).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = roles.agg(
             F.count(F.lit(1)).alias("rows"),
@@ -176,36 +199,22 @@ def label_pending(spark: SparkSession, typed: DataFrame, table: str, covered: Da
 
 
 def write_labelled(spark: SparkSession, labelled: LabelledRows, warehouse_dir: str, rejects_dir: str) -> None:
-    """Append the winners whose keys the warehouse lacks, keep conflicting rows as rejects, release the cache.
+    """Append the winners, keep conflicting rows as rejects, release the cache.
 
     The inserted count is observed while the rows are written.
     """
     stats, roles = labelled.stats, labelled.rows
     spec = lookup_table(stats.table_name)
-    key = list(spec.key)
-    target = f"{warehouse_dir}/{spec.name}"
     try:
         if stats.rows_read == 0:
             return
-        finish_replacements(spark, target)
-        existing = spark.read.schema(spec.schema).parquet(target) if path_exists(spark, target) else None
         winners = roles.filter(F.col("_role") == "winner").drop("_role")
         conflicts = roles.filter(F.col("_role").isin("null_key", "duplicate_key")).withColumnRenamed("_role", "reason")
-        fresh = winners
-        if existing is not None:
-            content = F.struct(*[F.col(c) for c in spec.column_names if c not in key])
-            accessions = winners.select("accession_number").distinct()
-            loaded = existing.join(accessions, "accession_number", "left_semi").select(*key, content.alias("_loaded"))
-            met = winners.join(loaded, key, "left")
-            fresh = met.filter("_loaded IS NULL").drop("_loaded")
-            # The loaded row stays; a new row with other content is kept as a reject.
-            changed = met.filter(F.col("_loaded").isNotNull() & ~F.col("_loaded").eqNullSafe(content))
-            conflicts = conflicts.unionByName(changed.drop("_loaded").withColumn("reason", F.lit("duplicate_key")))
         # Rejects first, by archive: a run repeated after a failure writes the same partitions again.
         (conflicts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("archive").parquet(f"{rejects_dir}/{spec.name}"))
         inserted = Observation(f"inserted_{spec.name}")
-        write_partitioned(fresh, target, mode="append", observation=inserted)
+        write_partitioned(winners, f"{warehouse_dir}/{spec.name}", mode="append", observation=inserted)
         stats.rows_inserted = inserted.get["n"]
     finally:
         roles.unpersist()
@@ -214,7 +223,7 @@ def write_labelled(spark: SparkSession, labelled: LabelledRows, warehouse_dir: s
 def load_table(spark: SparkSession, typed: DataFrame, table: str, covered: DataFrame,
                warehouse_dir: str, rejects_dir: str) -> tuple[TableLoad, DataFrame]:
     """Load one table's pending rows; returns its counts and its ledger pairs."""
-    labelled = label_pending(spark, typed, table, covered)
+    labelled = label_pending(spark, typed, table, covered, warehouse_dir)
     write_labelled(spark, labelled, warehouse_dir, rejects_dir)
     return labelled.stats, labelled.pairs
 
@@ -249,7 +258,7 @@ def load_tables(spark: SparkSession, typed_tables: dict[str, DataFrame], ledger:
               [n for n in wanted if n == LOAD_ORDER[-1]]]
     outcome = {}
     with ThreadPoolExecutor(len(wanted)) as labellers, ThreadPoolExecutor(len(wanted)) as writers:
-        labelling = {n: labellers.submit(label_pending, spark, typed_tables[n], n, covered) for n in wanted}
+        labelling = {n: labellers.submit(label_pending, spark, typed_tables[n], n, covered, warehouse_dir) for n in wanted}
         for stage in stages:
             outcome.update(zip(stage, writers.map(write, stage, [labelling[n] for n in stage])))
     results = [outcome[n][0] for n in wanted]

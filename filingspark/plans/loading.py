@@ -11,7 +11,7 @@ from filingspark.operators import load as L
 from filingspark.operators import refresh as R
 from filingspark.operators.holdings import effective_holdings
 from filingspark.operators.warehouse import warehouse_form
-from filingspark.plans.common import typed_by_accession, warehouse
+from filingspark.plans.common import typed_by_accession, typed_in_parallel, warehouse
 from filingspark.schemas import LOAD_ORDER, table as lookup_table
 from filingspark.session import new_run_dir
 from filingspark.sources.portfolios import current_version, replace_portfolios
@@ -80,7 +80,7 @@ def load_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None
         name = lookup_table(table).name
         raw_tables = {name: raw_tables[name]}
     pending = L.only_pending(raw_tables, ledger, force)
-    typed_tables = {name: typed_by_accession(raw, name) for name, raw in pending.items()}
+    typed_tables = {name: typed_in_parallel(raw, name) for name, raw in pending.items()}
     results = L.load_tables(spark, typed_tables, ledger, warehouse_dir, ledger_path, at, table, force)
     return L.load_report(spark, results)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from filingspark.operators import load as L
+from filingspark.operators.warehouse import delivery_roles
 from filingspark.plans.common import typed
 from filingspark.plans.loading import build_warehouse, load_warehouse
 from filingspark.schemas import LOAD_ORDER, OTHERMANAGER2, SIGNATURE, table as lookup_table
@@ -144,6 +145,23 @@ def test_changed_row_of_a_loaded_key_is_rejected_once(spark):
     assert {r["name"] for r in spark.read.parquet(f"{run}/wh/othermanager2").collect()} == {"One", "Two", "Three"}
 
 
+def test_loaded_rows_are_met_in_the_labelling_shuffle(spark):
+    # Made-up managers: one loaded unchanged, one loaded with another name, one new, one without a key.
+    def managers(*rows):
+        content = [{"archive": a, "line_no": n, "accession_number": "A", "sequencenumber": k, "name": name} for a, n, k, name in rows]
+        return spark.createDataFrame([tuple(r.get(f.name) for f in OTHERMANAGER2.schema) for r in content], OTHERMANAGER2.schema)
+
+    loaded = managers(("2020q1_form13f.zip", 1, 1, "SAME"), ("2020q1_form13f.zip", 2, 2, "OLD"), ("2020q1_form13f.zip", 3, 9, "APART"))
+    again = managers(("2020q1_form13f.zip", 1, 1, "SAME"), ("2020q1_form13f.zip", 2, 2, "NEW"), ("2020q2_form13f.zip", 1, 3, "FIRST"),
+                     ("2020q2_form13f.zip", 2, 3, "FIRST"), ("2020q2_form13f.zip", 3, 3, "OTHER"), ("2020q2_form13f.zip", 4, None, "NONE"))
+    got = delivery_roles(again, OTHERMANAGER2, loaded)
+    assert sorted((r["archive"][:6], r["line_no"], r["_role"]) for r in got.collect()) == [
+        ("2020q1", 1, "copy"), ("2020q1", 2, "duplicate_key"), ("2020q2", 1, "winner"),
+        ("2020q2", 2, "copy"), ("2020q2", 3, "duplicate_key"), ("2020q2", 4, "null_key")]
+    plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert "Join" not in plan and plan.count("Exchange ") == 1
+
+
 def test_forced_load_of_one_table_reads_again_and_inserts_nothing(spark, small_dir):
     run = new_run_dir(spark, "test-forced-load")
     paths = (f"{run}/warehouse", f"{run}/import_ledger")
